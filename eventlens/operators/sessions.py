@@ -50,7 +50,10 @@ FCT_SESSION_COLUMNS = [
 def session_rollup(events: DataFrame) -> DataFrame:
     """Bounds, number, counts, engagement, flags and the first-touch record per session."""
     name = F.col("event_name")
-    first_touch = F.min_by(F.struct(*FIRST_TOUCH), F.struct("event_ts", *FIRST_TOUCH))
+    # Ties on the earliest time are broken on the values themselves (NULL and '' alike, as both
+    # become '(not set)'), so the record is deterministic.
+    first_touch = F.min_by(F.struct(*FIRST_TOUCH),
+                           F.struct("event_ts", *[F.coalesce(c, F.lit("")) for c in FIRST_TOUCH]))
     aggs = [
         F.any_value("user_pseudo_id").alias("user_pseudo_id"),
         F.min("event_date").alias("session_date"),
