@@ -176,3 +176,36 @@ def cart_abandonment_products(items: DataFrame, sessions: DataFrame) -> DataFram
         F.sum("quantity").cast("bigint").alias("abandoned_units"),
         F.sum(F.coalesce("price_in_usd", F.lit(0.0)) * F.col("quantity"))
         .alias("abandoned_value_usd"))
+
+
+def product_affinity_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of items bought together in at least ``min_orders`` governed orders.
+
+    Support counting is pruned before any pairing: an item in fewer than ``min_orders`` orders can
+    be in no qualifying pair, so only frequent items are paired, and each order contributes the
+    pairs of its own frequent items (bounded by the catalog, not by the order's row count).
+    """
+    bad = F.col("item_id").isNull() | F.col("item_id").isin("", "(not set)")
+    baskets = lines.where(F.col("order_key").isNotNull() & ~bad) \
+        .select("order_key", "item_id").distinct()
+    n_orders = lines.where(F.col("order_key").isNotNull() & ~bad) \
+        .agg(F.count_distinct("order_key").alias("n_orders"))
+    item_orders = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("orders"))
+    frequent = item_orders.where(F.col("orders") >= min_orders).select("item_id")
+    kept = baskets.join(frequent, "item_id", "left_semi")
+    a = kept.select("order_key", F.col("item_id").alias("item_a"))
+    b = kept.select("order_key", F.col("item_id").alias("item_b"))
+    together = a.join(b, "order_key").where(F.col("item_a") < F.col("item_b")) \
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders_together")) \
+        .where(F.col("orders_together") >= min_orders)
+    oa = item_orders.select(F.col("item_id").alias("item_a"), F.col("orders").alias("orders_a"))
+    ob = item_orders.select(F.col("item_id").alias("item_b"), F.col("orders").alias("orders_b"))
+    # n_orders is a single-row aggregate.
+    out = together.join(oa, "item_a").join(ob, "item_b").crossJoin(n_orders)
+    return out.select(
+        "item_a", "item_b", "orders_together", "orders_a", "orders_b",
+        safe_rate("orders_together", "n_orders").alias("support"),
+        safe_rate("orders_together", "orders_a").alias("confidence_a_to_b"),
+        safe_rate("orders_together", "orders_b").alias("confidence_b_to_a"),
+        safe_rate(F.col("orders_together") * F.col("n_orders"),
+                  F.col("orders_a") * F.col("orders_b")).alias("lift"))

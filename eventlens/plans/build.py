@@ -15,8 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.channels import collect_rules
-from eventlens.operators import (analysis, funnel, marts, orders, products, quality, sessions,
-                                 staging, statistics)
+from eventlens.operators import (analysis, approx, funnel, journeys, marts, orders, products,
+                                 profiling, quality, sessions, staging, statistics)
 from eventlens.sources import shards
 from eventlens.sources.tables import DEFAULT_NAMESPACE, materialize_table
 
@@ -183,3 +183,121 @@ class Build:
     @cached_property
     def weekly_trend(self) -> DataFrame:
         return analysis.weekly_trend(self.mart_weekly_executive, self.fct_orders)
+
+    @cached_property
+    def ordered_funnel_by_channel(self) -> DataFrame:
+        paths = self.funnel_session_paths.join(
+            self.fct_sessions.select("session_key", "acquisition_channel"), "session_key", "inner")
+        return funnel.ordered_funnel(paths, self.funnel_steps, group_by=["acquisition_channel"])
+
+    @cached_property
+    def weighted_kpi_rollup(self) -> DataFrame:
+        return analysis.weighted_kpi_rollup(self.mart_daily_performance)
+
+    @cached_property
+    def filtered_kpis(self) -> DataFrame:
+        return analysis.filtered_kpis(self.fct_sessions)
+
+    @cached_property
+    def daily_trend(self) -> DataFrame:
+        return analysis.daily_trend(self.mart_daily_performance)
+
+    @cached_property
+    def segment_share(self) -> DataFrame:
+        return analysis.segment_share(self.fct_sessions)
+
+    @cached_property
+    def product_user_rates(self) -> DataFrame:
+        return products.product_user_rates(self.stg_item_events)
+
+    @cached_property
+    def channel_weekly_trend(self) -> DataFrame:
+        return analysis.channel_weekly_trend(self.fct_sessions)
+
+    @cached_property
+    def new_customer_acquisition(self) -> DataFrame:
+        return analysis.new_customer_acquisition(self.fct_orders, self.mart_customer_summary)
+
+    @cached_property
+    def cart_abandonment_products(self) -> DataFrame:
+        return products.cart_abandonment_products(self.stg_item_events, self.fct_sessions)
+
+    @cached_property
+    def order_refunds(self) -> DataFrame:
+        return analysis.order_refunds(self.stg_events, self.fct_orders)
+
+    @cached_property
+    def product_affinity_pairs(self) -> DataFrame:
+        return products.product_affinity_pairs(self.purchase_item_lines)
+
+    @cached_property
+    def cluster_robust_conversion_ci(self) -> DataFrame:
+        return statistics.cluster_robust_conversion_ci(self.fct_sessions, self.comparison_pairs)
+
+    @cached_property
+    def inactivity_sessions(self) -> DataFrame:
+        return journeys.inactivity_sessions(self.stg_events)
+
+    @cached_property
+    def next_page_transitions(self) -> DataFrame:
+        return journeys.next_page_transitions(self.stg_events)
+
+    @cached_property
+    def landing_page_performance(self) -> DataFrame:
+        return journeys.landing_page_performance(self.stg_events, self.fct_sessions)
+
+    @cached_property
+    def session_scoped_attribution(self) -> DataFrame:
+        core = staging.event_core_columns(self.raw)
+        raw_sessions = self.raw.select(core["session_key"].alias("session_key"),
+                                       core["event_ts"].alias("event_ts"),
+                                       "collected_traffic_source")
+        return journeys.session_scoped_attribution(raw_sessions, self.fct_sessions,
+                                                   self.channel_rules)
+
+    @cached_property
+    def markov_channel_attribution(self) -> DataFrame:
+        return journeys.markov_channel_attribution(self.fct_sessions)
+
+    @cached_property
+    def approx_daily_distinct_users(self) -> DataFrame:
+        return approx.approx_daily_distinct_users(self.fct_sessions)
+
+    @cached_property
+    def approx_order_value_quantiles(self) -> DataFrame:
+        return approx.approx_order_value_quantiles(self.fct_orders)
+
+    @cached_property
+    def approx_top_pages(self) -> DataFrame:
+        return approx.approx_top_pages(self.stg_events)
+
+    # -- profiling ---------------------------------------------------------------------------
+    @cached_property
+    def profile_coverage(self) -> DataFrame:
+        return profiling.profile_coverage(self.raw)
+
+    @cached_property
+    def profile_event_taxonomy(self) -> DataFrame:
+        return profiling.profile_event_taxonomy(self.raw)
+
+    @cached_property
+    def profile_param_inventory(self) -> DataFrame:
+        return profiling.profile_param_inventory(self.raw)
+
+    @cached_property
+    def profile_completeness(self) -> DataFrame:
+        return profiling.profile_completeness(self.raw)
+
+    @cached_property
+    def profile_purchase_telemetry(self) -> DataFrame:
+        return profiling.profile_purchase_telemetry(self.raw)
+
+    @cached_property
+    def profile_daily_funnel_coverage(self) -> DataFrame:
+        return profiling.profile_daily_funnel_coverage(self.raw)
+
+    @cached_property
+    def shard_freshness(self) -> DataFrame:
+        daily = shards.read_events(self.spark, self.source_path(self.events_table))
+        intraday = shards.read_events(self.spark, self.source_path("intraday_events"))
+        return profiling.shard_freshness(daily, intraday)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import quality
+from eventlens.operators import extracts
+from eventlens.plans import pipeline
 from eventlens.plans.build import Build
 
 
@@ -123,3 +125,179 @@ def publish_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sorted audit, or an error when a blocking check fails."""
     b = _build(spark, source_dir)
     return quality.publish_gate(b.write("dq_results", b.dq_results))
+
+
+def ordered_funnel_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered funnel split by first-user acquisition channel."""
+    return _build(spark, source_dir).ordered_funnel_by_channel
+
+
+def weighted_kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily mart rolled up to week and channel as ratios of sums."""
+    return _build(spark, source_dir).weighted_kpi_rollup
+
+
+def filtered_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """KPI cards under the default dashboard filters."""
+    return _build(spark, source_dir).filtered_kpis
+
+
+def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue and conversion with seven-day moving values."""
+    return _build(spark, source_dir).daily_trend
+
+
+def segment_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user type's share of sessions and revenue."""
+    return _build(spark, source_dir).segment_share
+
+
+def product_user_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct viewing, carting and purchasing browsers per category."""
+    return _build(spark, source_dir).product_user_rates
+
+
+def channel_weekly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly measures per channel with change on its previous week."""
+    return _build(spark, source_dir).channel_weekly_trend
+
+
+def new_customer_acquisition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New purchasers per first-order month and channel."""
+    return _build(spark, source_dir).new_customer_acquisition
+
+
+def cart_abandonment_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items added to cart in sessions that never purchased."""
+    return _build(spark, source_dir).cart_abandonment_products
+
+
+def order_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refund events matched to governed orders."""
+    return _build(spark, source_dir).order_refunds
+
+
+def product_affinity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items bought together, with support, confidence and lift."""
+    return _build(spark, source_dir).product_affinity_pairs
+
+
+def cluster_robust_conversion_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pair comparisons with browser-clustered standard errors."""
+    return _build(spark, source_dir).cluster_robust_conversion_ci
+
+
+def inactivity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions rebuilt from 30-minute inactivity gaps per browser."""
+    return _build(spark, source_dir).inactivity_sessions
+
+
+def next_page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page-to-page navigation counts within sessions."""
+    return _build(spark, source_dir).next_page_transitions
+
+
+def landing_page_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Session outcomes by landing page."""
+    return _build(spark, source_dir).landing_page_performance
+
+
+def session_scoped_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion by the session's own collected traffic source."""
+    return _build(spark, source_dir).session_scoped_attribution
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel credit by removal effect in a Markov chain."""
+    return _build(spark, source_dir).markov_channel_attribution
+
+
+def approx_daily_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimates of distinct browsers and sessions per day."""
+    return _build(spark, source_dir).approx_daily_distinct_users
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate order-revenue quantiles per channel."""
+    return _build(spark, source_dir).approx_order_value_quantiles
+
+
+def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most viewed pages."""
+    return _build(spark, source_dir).approx_top_pages
+
+
+def profile_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Source coverage of the window."""
+    return _build(spark, source_dir).profile_coverage
+
+
+def profile_event_taxonomy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and browsers per event name."""
+    return _build(spark, source_dir).profile_event_taxonomy
+
+
+def profile_param_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Occurrences of each parameter key."""
+    return _build(spark, source_dir).profile_param_inventory
+
+
+def profile_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing identity, acquisition, device and geography values."""
+    return _build(spark, source_dir).profile_completeness
+
+
+def profile_purchase_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase rows, ids, order keys, revenue and duplicates."""
+    return _build(spark, source_dir).profile_purchase_telemetry
+
+
+def profile_daily_funnel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily counts of the four funnel events."""
+    return _build(spark, source_dir).profile_daily_funnel_coverage
+
+
+def shard_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, latest time and lateness per source and shard date."""
+    return _build(spark, source_dir).shard_freshness
+
+
+# -- publication -----------------------------------------------------------------------------
+def nightly_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every table, gate on the checks, publish, and return the sorted audit."""
+    return pipeline.nightly_full_build(spark, source_dir)
+
+
+def publish_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the summary and table extracts and return their manifest."""
+    return pipeline.publish_extracts(spark, source_dir)
+
+
+def verify_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the extracts and verify the folder against its manifest."""
+    return pipeline.verify_published_manifest(spark, source_dir)
+
+
+def check_extract_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the extracts and check each one's required columns and rows."""
+    return pipeline.check_published_extracts(spark, source_dir)
+
+
+def reconcile_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel, device, user-type and segment totals against the scorecard."""
+    b = _build(spark, source_dir)
+    return extracts.reconcile_breakdowns(b.mart_executive_scorecard, b.channel_performance,
+                                         b.device_performance, b.user_type_performance,
+                                         b.customer_segments)
+
+
+def reconcile_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered funnel against the scorecard's product-view sessions and its own rates."""
+    b = _build(spark, source_dir)
+    return extracts.reconcile_funnel(b.ordered_funnel, b.mart_executive_scorecard)
+
+
+def check_published_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passing blocking checks, two comparisons, and estimates inside their intervals."""
+    b = _build(spark, source_dir)
+    return extracts.check_published_results(b.publish_gate(), b.mart_conversion_comparisons)
