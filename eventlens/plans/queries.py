@@ -6,12 +6,16 @@ DataFrame over the written files; report jobs return their result lazily.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import quality
 from eventlens.operators import extracts
-from eventlens.plans import pipeline
+from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
+from eventlens.sources.tables import checkpoint_root, table_path
+from eventlens.streaming import jobs as streaming
 
 
 def _build(spark: SparkSession, source_dir: str) -> Build:
@@ -301,3 +305,109 @@ def check_published_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passing blocking checks, two comparisons, and estimates inside their intervals."""
     b = _build(spark, source_dir)
     return extracts.check_published_results(b.publish_gate(), b.mart_conversion_comparisons)
+
+
+# -- incremental and streaming ---------------------------------------------------------------
+def _state_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    """A folder for one job's maintained tables, stable for a given source folder."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    return table_path(spark, f"{job}-{tag}", "analytics_incremental")
+
+
+def _checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
+    """The stream checkpoint of one job, tied to the folder of the tables it maintains.
+
+    A checkpoint records which input files its sink has absorbed, so it must never be shared by
+    two sinks: the tag covers both the source folder and the state folder.
+    """
+    state = _state_root(spark, source_dir, job)
+    tag = hashlib.sha1(f"{source_dir.rstrip('/')}|{state}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/eventlens/{job}-{tag}"
+
+
+INCREMENTAL_COLUMNS = ["event_date", "event_ts", "event_name", "user_pseudo_id", "session_key",
+                       "transaction_id", "purchase_revenue_usd", "items_in_event"]
+
+
+def incremental_shard_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the window one shard date per run into a date-partitioned staged table."""
+    b = _build(spark, source_dir)
+    events = b.source_path(b.events_table)
+    table = f"{_state_root(spark, source_dir, 'shard_load')}/stg_events"
+    for day in incremental.shard_dates(spark, events, b.start, b.end):
+        incremental.load_shard(spark, events, day, table)
+    return spark.read.parquet(table).select(*INCREMENTAL_COLUMNS)
+
+
+def merge_intraday_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily shards merged with the provisional intraday feed, daily winning per date."""
+    b = _build(spark, source_dir)
+    table = f"{_state_root(spark, source_dir, 'intraday_merge')}/events"
+    return intraday.merge_intraday_events(
+        spark, b.source_path(b.events_table), b.source_path("intraday_events"), table)
+
+
+def upsert_sessions_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The session table kept current by one merge per shard date."""
+    b = _build(spark, source_dir)
+    events = b.source_path(b.events_table)
+    store = incremental.KeyedStore(_state_root(spark, source_dir, "session_upsert"))
+    days = incremental.shard_dates(spark, events, b.start, b.end)
+    incremental.apply_shards(spark, events, store, days, incremental.merge_session_batch,
+                             rules=b.channel_rules)
+    return incremental.read_sessions(spark, store)
+
+
+def upsert_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table kept current by one merge per shard date."""
+    b = _build(spark, source_dir)
+    events = b.source_path(b.events_table)
+    store = incremental.KeyedStore(_state_root(spark, source_dir, "order_upsert"))
+    days = incremental.shard_dates(spark, events, b.start, b.end)
+    incremental.apply_shards(spark, events, store, days, incremental.merge_order_batch)
+    return incremental.read_orders(spark, store)
+
+
+def _stream_source(source_dir: str) -> tuple[str, str]:
+    return source_dir.rstrip("/"), "site_events*.parquet"
+
+
+def stream_stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the event stream into a table through an exactly-once file sink."""
+    folder, glob = _stream_source(source_dir)
+    root = _state_root(spark, source_dir, "stream_stage")
+    return streaming.stream_stage_events(spark, folder, f"{root}/stg_events",
+                                         _checkpoint(spark, source_dir, "stream_stage"), glob)
+
+
+def stream_session_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Session rollups maintained from the event stream."""
+    folder, glob = _stream_source(source_dir)
+    rules = _build(spark, source_dir).channel_rules
+    return streaming.stream_session_rollup(
+        spark, folder, _state_root(spark, source_dir, "stream_sessions"),
+        _checkpoint(spark, source_dir, "stream_sessions"), rules, glob)
+
+
+def stream_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated orders maintained from the purchase stream."""
+    folder, glob = _stream_source(source_dir)
+    return streaming.stream_order_dedup(
+        spark, folder, _state_root(spark, source_dir, "stream_orders"),
+        _checkpoint(spark, source_dir, "stream_orders"), glob)
+
+
+def stream_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running daily counts per shard date from the event stream."""
+    folder, glob = _stream_source(source_dir)
+    return streaming.stream_daily_kpis(
+        spark, folder, _state_root(spark, source_dir, "stream_daily"),
+        _checkpoint(spark, source_dir, "stream_daily"), glob)
+
+
+def stream_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event counts per UTC hour and event name from the event stream."""
+    folder, glob = _stream_source(source_dir)
+    root = _state_root(spark, source_dir, "stream_hourly")
+    return streaming.stream_hourly_event_counts(
+        spark, folder, f"{root}/hourly", _checkpoint(spark, source_dir, "stream_hourly"), glob)

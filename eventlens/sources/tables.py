@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.eventlens.warehouse"
 DEFAULT_NAMESPACE = "analytics"
@@ -59,3 +61,102 @@ def read_table(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPAC
 def fresh_run_dir(base: str) -> str:
     """A new, unique folder name under ``base`` for one run's staged output."""
     return os.path.join(base.rstrip("/"), f"run-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` or the warehouse if unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = checkpoint_root(spark)
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace exactly the partitions present in ``df``; other partitions are left untouched."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_by).parquet(path)
+
+
+def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it does not exist or holds no data files."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_by_key(rows: DataFrame, path: str, keys: str | list[str], partition: str) -> None:
+    """Merge ``rows`` into the keyed table at ``path``, partitioned by a key-stable ``partition``.
+
+    Every partition that receives a row is rewritten as its kept rows (those whose key is not in
+    ``rows``; keys compare NULL-safely) plus the new rows; other partitions are not touched.
+    Because a key's partition never changes, the new rows replace every old version of their
+    keys. The rewritten partitions are checkpointed first, so the write does not read the files
+    it replaces.
+    """
+    spark = rows.sparkSession
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    existing = read_parquet_if_any(spark, path)
+    if existing is None:
+        overwrite_partitions(rows, path, [partition])
+        return
+    ensure_checkpoint_dir(spark)
+    parts = rows.select(partition).distinct()
+    new_keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    cond = [existing[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
+    kept = existing.join(parts, partition, "left_semi").join(new_keys, cond, "left_anti")
+    merged = kept.unionByName(rows.select(*existing.columns)).checkpoint(eager=True)
+    overwrite_partitions(merged, path, [partition])
+
+
+def partition_value(v) -> str:
+    """A partition value as it appears in a Hive-style folder name."""
+    return v.isoformat() if hasattr(v, "isoformat") else str(v)
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame | None:
+    """Only the partitions ``column=v`` of the table at ``path`` for the given values.
+
+    Reading the partition folders directly (with ``basePath``) lists and scans just those
+    folders, however many partitions the table has. None when none of them holds data.
+    """
+    base = path.rstrip("/")
+    folders = [f"{base}/{column}={partition_value(v)}" for v in sorted(set(values))]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return None
+    try:
+        return spark.read.option("basePath", base).parquet(*folders)
+    except AnalysisException:
+        return None
+
+
+def upsert_partitions(rows: DataFrame, path: str, keys: str | list[str], partition: str,
+                      values) -> None:
+    """``upsert_by_key`` when the partitions receiving rows are known: ``values``.
+
+    Only those partition folders are read and rewritten.
+    """
+    spark = rows.sparkSession
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    existing = read_partitions(spark, path, partition, values)
+    if existing is None:
+        overwrite_partitions(rows, path, [partition])
+        return
+    ensure_checkpoint_dir(spark)
+    new_keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    cond = [existing[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
+    kept = existing.join(new_keys, cond, "left_anti")
+    merged = kept.unionByName(rows.select(*existing.columns)).checkpoint(eager=True)
+    overwrite_partitions(merged, path, [partition])
