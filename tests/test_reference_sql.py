@@ -1,0 +1,35 @@
+"""Each job agrees with its independently written DuckDB statement."""
+
+from __future__ import annotations
+
+import pytest
+
+import oracle
+from eventlens.operators import reference_sql as sql
+from eventlens.plans import queries
+
+CASES = [
+    ("stg_events", sql.STG_EVENTS_SQL),
+    ("stg_item_events", sql.STG_ITEM_EVENTS_SQL),
+    ("fct_sessions", sql.FCT_SESSIONS_SQL),
+    ("fct_orders", sql.FCT_ORDERS_SQL),
+    ("funnel_session_paths", sql.FUNNEL_SESSION_PATHS_SQL),
+    ("ordered_funnel", sql.ORDERED_FUNNEL_SQL),
+    ("mart_daily_performance", sql.MART_DAILY_PERFORMANCE_SQL),
+    ("mart_weekly_executive", sql.MART_WEEKLY_EXECUTIVE_SQL),
+    ("mart_customer_summary", sql.MART_CUSTOMER_SUMMARY_SQL),
+    ("mart_purchase_cohorts", sql.MART_PURCHASE_COHORTS_SQL),
+    ("mart_executive_scorecard", sql.MART_EXECUTIVE_SCORECARD_SQL),
+    ("conversion_comparisons", sql.CONVERSION_COMPARISONS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,statement", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, folder, job, statement):
+    source = f"{data_dir}/{folder}"
+    result = getattr(queries, job)(spark, source)
+    cursor = oracle.duck(source).execute(statement)
+    assert [d[0] for d in cursor.description] == result.columns
+    difference = oracle.diff([tuple(r) for r in result.collect()], cursor.fetchall())
+    assert not difference, difference
