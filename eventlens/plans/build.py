@@ -15,8 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.functions.channels import collect_rules
-from eventlens.operators import (analysis, approx, funnel, journeys, marts, orders, products,
-                                 profiling, quality, sessions, staging, statistics)
+from eventlens.operators import (analysis, approx, funnel, journeys, marts, models, orders,
+                                 products, profiling, quality, sessions, staging, statistics)
 from eventlens.sources import shards
 from eventlens.sources.tables import DEFAULT_NAMESPACE, materialize_table
 
@@ -271,6 +271,21 @@ class Build:
     def approx_top_pages(self) -> DataFrame:
         return approx.approx_top_pages(self.stg_events)
 
+    # -- models ----------------------------------------------------------------------------
+    @cached_property
+    def rfm_customer_clusters(self) -> DataFrame:
+        return models.rfm_customer_clusters(self.mart_customer_summary, as_of=self.end)
+
+    @cached_property
+    def purchase_propensity_model(self) -> DataFrame:
+        """Sessions of the window's last three weeks are the holdout."""
+        return models.purchase_propensity(self.stg_events, self.fct_sessions,
+                                          holdout_from=self.end - dt.timedelta(days=20))
+
+    @cached_property
+    def weekly_revenue_forecast(self) -> DataFrame:
+        return models.weekly_revenue_forecast(self.fct_sessions, window_end=self.end)
+
     # -- profiling ---------------------------------------------------------------------------
     @cached_property
     def profile_coverage(self) -> DataFrame:

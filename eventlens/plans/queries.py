@@ -266,6 +266,22 @@ def shard_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build(spark, source_dir).shard_freshness
 
 
+# -- models --------------------------------------------------------------------------------
+def rfm_customer_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchasing browsers grouped by recency, frequency and monetary value."""
+    return _build(spark, source_dir).rfm_customer_clusters
+
+
+def purchase_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-session purchase probability with train and holdout evaluation."""
+    return _build(spark, source_dir).purchase_propensity_model
+
+
+def weekly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly revenue and conversion with a trend forecast and holdout errors."""
+    return _build(spark, source_dir).weekly_revenue_forecast
+
+
 # -- publication -----------------------------------------------------------------------------
 def nightly_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every table, gate on the checks, publish, and return the sorted audit."""
