@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.channels import DEFAULT_CHANNEL_RULES
 from eventlens.operators import rollups, staging
 from eventlens.sources import shards
-from eventlens.sources.tables import overwrite_partitions, read_partitions, upsert_partitions
+from eventlens.sources.tables import (overwrite_partitions, read_parquet_if_any, read_partitions,
+                                      upsert_partitions)
 
 SESSION_COLUMNS = ["session_key", "user_pseudo_id", "session_date", "session_start_ts",
                    "session_end_ts", "session_number", "event_count", "has_purchase",
@@ -179,12 +180,29 @@ def merge_session_batch(spark: SparkSession, store: KeyedStore, staged: DataFram
                       "session_key", "session_day", days)
 
 
+SESSION_SCHEMA = ("session_key string, user_pseudo_id string, session_date date, "
+                  "session_start_ts timestamp, session_end_ts timestamp, session_number bigint, "
+                  "event_count bigint, has_purchase bigint, transaction_count bigint, "
+                  "session_revenue_usd double, user_type string, acquisition_channel string")
+ORDER_SCHEMA = ("order_key string, order_key_source string, transaction_id string, "
+                "order_ts timestamp, order_date date, user_pseudo_id string, session_key string, "
+                "order_revenue_usd double, order_number_observed bigint")
+
+
+def _read_or_empty(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
+    """The table at ``path``, or no rows of its schema when no batch has written it yet."""
+    table = read_parquet_if_any(spark, path)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    return table.select(*columns)
+
+
 def read_sessions(spark: SparkSession, store: KeyedStore) -> DataFrame:
-    return spark.read.parquet(store.sessions).select(*SESSION_COLUMNS)
+    return _read_or_empty(spark, store.sessions, SESSION_COLUMNS, SESSION_SCHEMA)
 
 
 def read_orders(spark: SparkSession, store: KeyedStore) -> DataFrame:
-    return spark.read.parquet(store.orders).select(*ORDER_COLUMNS)
+    return _read_or_empty(spark, store.orders, ORDER_COLUMNS, ORDER_SCHEMA)
 
 
 def apply_shards(spark: SparkSession, events_path: str, store: KeyedStore,
