@@ -14,7 +14,7 @@ from eventlens.operators import quality
 from eventlens.operators import extracts
 from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
-from eventlens.sources.tables import checkpoint_root, table_path
+from eventlens.sources.tables import table_path
 from eventlens.streaming import jobs as streaming
 
 
@@ -331,14 +331,13 @@ def _state_root(spark: SparkSession, source_dir: str, job: str) -> str:
 
 
 def _checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
-    """The stream checkpoint of one job, tied to the folder of the tables it maintains.
+    """The stream checkpoint of one job, kept inside the folder of the tables it maintains.
 
-    A checkpoint records which input files its sink has absorbed, so it must never be shared by
-    two sinks: the tag covers both the source folder and the state folder.
+    A checkpoint records which input files its sink has absorbed, so it must live and die with
+    that sink's tables: if the tables are removed, the checkpoint goes with them and the next
+    run absorbs every file again instead of trusting offsets of tables that no longer exist.
     """
-    state = _state_root(spark, source_dir, job)
-    tag = hashlib.sha1(f"{source_dir.rstrip('/')}|{state}".encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/eventlens/{job}-{tag}"
+    return f"{_state_root(spark, source_dir, job)}/_checkpoint"
 
 
 INCREMENTAL_COLUMNS = ["event_date", "event_ts", "event_name", "user_pseudo_id", "session_key",
