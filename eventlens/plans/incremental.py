@@ -11,6 +11,7 @@ browser hash bucket) never change for a key.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -54,6 +55,10 @@ class KeyedStore:
     def orders(self) -> str:
         return f"{self.root}/orders"
 
+    @property
+    def loaded_shards(self) -> str:
+        return f"{self.root}/loaded_shards"
+
 
 # -- shard-date loads --------------------------------------------------------------------------
 def load_shard(spark: SparkSession, events_path: str, day: dt.date, table_path: str) -> None:
@@ -211,3 +216,52 @@ def apply_shards(spark: SparkSession, events_path: str, store: KeyedStore,
     for day in days:
         staged = staging.stg_events(shards.scan_event_shards(spark, events_path, day, day))
         merge(spark, store, staged, day.strftime("%Y%m%d"), **kwargs)
+
+
+def shard_fingerprints(spark: SparkSession, events_path: str, start: dt.date, end: dt.date
+                       ) -> dict[dt.date, tuple[int, int]]:
+    """Rows and an order-free content checksum of every shard date in the window.
+
+    One aggregate pass over the window; the result has one row per calendar day. The checksum is
+    the sum of each row's 64-bit hash, so it changes when a shard gains, loses or alters rows
+    (repeated rows included) but not when its files are reordered.
+    """
+    raw = shards.scan_event_shards(spark, events_path, start, end)
+    rows = raw.groupBy(F.to_date("event_date", "yyyyMMdd").alias("shard_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).alias("checksum")).collect()
+    return {r.shard_date: (int(r.rows), int(r.checksum)) for r in rows}
+
+
+def pending_shards(spark: SparkSession, events_path: str, log_path: str, start: dt.date,
+                   end: dt.date) -> dict[dt.date, tuple[int, int]]:
+    """Shard dates in the window that are new or changed since the log at ``log_path``."""
+    current = shard_fingerprints(spark, events_path, start, end)
+    log = read_parquet_if_any(spark, log_path)
+    done = {} if log is None else {
+        r.shard_date: (int(r.rows), int(r.checksum))
+        for r in log.select("shard_date", "rows", "checksum").collect()}
+    return {d: fp for d, fp in sorted(current.items()) if done.get(d) != fp}
+
+
+def log_shard(spark: SparkSession, log_path: str, day: dt.date, fingerprint: tuple[int, int]
+              ) -> None:
+    """Record that ``day`` was applied with ``fingerprint``, replacing that day's entry only."""
+    rows, checksum = fingerprint
+    entry = spark.createDataFrame([(day, rows, Decimal(checksum))],
+                                  "shard_date date, rows bigint, checksum decimal(38,0)")
+    overwrite_partitions(entry.withColumn("day", F.col("shard_date")), log_path, ["day"])
+
+
+def apply_new_shards(spark: SparkSession, events_path: str, store: KeyedStore, start: dt.date,
+                     end: dt.date, merge, **kwargs) -> list[dt.date]:
+    """Merge every shard date that is new or changed since it was last merged; return them.
+
+    After a date merges, its fingerprint is logged in its own partition of the load log. A stop
+    between the merge and the log only means the date merges again, which is idempotent.
+    """
+    pending = pending_shards(spark, events_path, store.loaded_shards, start, end)
+    for day, fingerprint in pending.items():
+        apply_shards(spark, events_path, store, [day], merge, **kwargs)
+        log_shard(spark, store.loaded_shards, day, fingerprint)
+    return list(pending)

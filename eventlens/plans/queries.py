@@ -348,9 +348,13 @@ def incremental_shard_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the window one shard date per run into a date-partitioned staged table."""
     b = _build(spark, source_dir)
     events = b.source_path(b.events_table)
-    table = f"{_state_root(spark, source_dir, 'shard_load')}/stg_events"
-    for day in incremental.shard_dates(spark, events, b.start, b.end):
+    root = _state_root(spark, source_dir, "shard_load")
+    table, log = f"{root}/stg_events", f"{root}/loaded_shards"
+    # Only new or changed shard dates are (re)loaded; each replaces its own date partition.
+    for day, fingerprint in incremental.pending_shards(spark, events, log, b.start,
+                                                       b.end).items():
         incremental.load_shard(spark, events, day, table)
+        incremental.log_shard(spark, log, day, fingerprint)
     return spark.read.parquet(table).select(*INCREMENTAL_COLUMNS)
 
 
@@ -363,23 +367,22 @@ def merge_intraday_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_sessions_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The session table kept current by one merge per shard date."""
+    """The session table kept current by one merge per new or changed shard date."""
     b = _build(spark, source_dir)
     events = b.source_path(b.events_table)
     store = incremental.KeyedStore(_state_root(spark, source_dir, "session_upsert"))
-    days = incremental.shard_dates(spark, events, b.start, b.end)
-    incremental.apply_shards(spark, events, store, days, incremental.merge_session_batch,
-                             rules=b.channel_rules)
+    incremental.apply_new_shards(spark, events, store, b.start, b.end,
+                                 incremental.merge_session_batch, rules=b.channel_rules)
     return incremental.read_sessions(spark, store)
 
 
 def upsert_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order table kept current by one merge per shard date."""
+    """The order table kept current by one merge per new or changed shard date."""
     b = _build(spark, source_dir)
     events = b.source_path(b.events_table)
     store = incremental.KeyedStore(_state_root(spark, source_dir, "order_upsert"))
-    days = incremental.shard_dates(spark, events, b.start, b.end)
-    incremental.apply_shards(spark, events, store, days, incremental.merge_order_batch)
+    incremental.apply_new_shards(spark, events, store, b.start, b.end,
+                                 incremental.merge_order_batch)
     return incremental.read_orders(spark, store)
 
 

@@ -91,3 +91,23 @@ def test_manifest_round_trip_and_tampering(spark, data_dir, scratch_dir):
     assert status["weekly_trend.csv"] == "missing"
     assert status["unlisted.csv"] == "extra"
     assert status["channel_performance.csv"] == "ok"
+
+
+def test_reruns_merge_only_new_or_changed_shards(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/sf0.001"
+    b = Build(spark, source, START, END)
+    events = b.source_path("site_events")
+    store = incremental.KeyedStore(f"{scratch_dir}/orders")
+    first = incremental.apply_new_shards(spark, events, store, START, END,
+                                         incremental.merge_order_batch)
+    assert first == incremental.shard_dates(spark, events, START, END)
+    assert incremental.apply_new_shards(spark, events, store, START, END,
+                                        incremental.merge_order_batch) == []
+
+    # A copy of the export where one shard gains a repeated row: only that date is pending.
+    raw = spark.read.parquet(events)
+    day = first[2]
+    repeated = raw.where(raw.event_date == day.strftime("%Y%m%d")).limit(1)
+    copy = f"{scratch_dir}/site_events.parquet"
+    raw.unionByName(repeated).write.parquet(copy)
+    assert list(incremental.pending_shards(spark, copy, store.loaded_shards, START, END)) == [day]
