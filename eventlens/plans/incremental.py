@@ -244,24 +244,26 @@ def pending_shards(spark: SparkSession, events_path: str, log_path: str, start:
     return {d: fp for d, fp in sorted(current.items()) if done.get(d) != fp}
 
 
-def log_shard(spark: SparkSession, log_path: str, day: dt.date, fingerprint: tuple[int, int]
-              ) -> None:
-    """Record that ``day`` was applied with ``fingerprint``, replacing that day's entry only."""
-    rows, checksum = fingerprint
-    entry = spark.createDataFrame([(day, rows, Decimal(checksum))],
-                                  "shard_date date, rows bigint, checksum decimal(38,0)")
-    overwrite_partitions(entry.withColumn("day", F.col("shard_date")), log_path, ["day"])
+def log_shards(spark: SparkSession, log_path: str,
+               applied: dict[dt.date, tuple[int, int]]) -> None:
+    """Record the dates applied with their fingerprints, replacing only those dates' entries."""
+    if not applied:
+        return
+    entries = spark.createDataFrame(
+        [(day, rows, Decimal(checksum)) for day, (rows, checksum) in applied.items()],
+        "shard_date date, rows bigint, checksum decimal(38,0)")
+    overwrite_partitions(entries.withColumn("day", F.col("shard_date")), log_path, ["day"])
 
 
 def apply_new_shards(spark: SparkSession, events_path: str, store: KeyedStore, start: dt.date,
                      end: dt.date, merge, **kwargs) -> list[dt.date]:
     """Merge every shard date that is new or changed since it was last merged; return them.
 
-    After a date merges, its fingerprint is logged in its own partition of the load log. A stop
-    between the merge and the log only means the date merges again, which is idempotent.
+    The merged dates' fingerprints are logged once the run's merges are done. A stop before that
+    only means those dates merge again on the next run, which is idempotent.
     """
     pending = pending_shards(spark, events_path, store.loaded_shards, start, end)
-    for day, fingerprint in pending.items():
+    for day in pending:
         apply_shards(spark, events_path, store, [day], merge, **kwargs)
-        log_shard(spark, store.loaded_shards, day, fingerprint)
+    log_shards(spark, store.loaded_shards, pending)
     return list(pending)

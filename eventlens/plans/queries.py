@@ -351,10 +351,10 @@ def incremental_shard_load(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _state_root(spark, source_dir, "shard_load")
     table, log = f"{root}/stg_events", f"{root}/loaded_shards"
     # Only new or changed shard dates are (re)loaded; each replaces its own date partition.
-    for day, fingerprint in incremental.pending_shards(spark, events, log, b.start,
-                                                       b.end).items():
+    pending = incremental.pending_shards(spark, events, log, b.start, b.end)
+    for day in pending:
         incremental.load_shard(spark, events, day, table)
-        incremental.log_shard(spark, log, day, fingerprint)
+    incremental.log_shards(spark, log, pending)
     return spark.read.parquet(table).select(*INCREMENTAL_COLUMNS)
 
 
