@@ -172,24 +172,31 @@ def markov_channel_attribution(sessions: DataFrame) -> DataFrame:
     channels plus start, conversion and null) is solved on the driver.
     """
     counts, touching = journey_transitions(sessions)
-    rows = counts.collect()
+    # Transition counts and journeys per channel come back in one job: both are bounded by the
+    # number of states (a few channels), and the shared session windows are computed once.
+    both = counts.select(F.lit("transition").alias("kind"), "from_state", "to_state", "n") \
+        .unionByName(touching.select(F.lit("touching").alias("kind"),
+                                     F.col("acquisition_channel").alias("from_state"),
+                                     F.lit(None).cast("string").alias("to_state"),
+                                     F.col("journeys_touching").alias("n")))
+    collected = both.collect()
+    rows = [r for r in collected if r.kind == "transition"]
+    journeys = {r.from_state: r.n for r in collected if r.kind == "touching"}
     totals: dict[str, int] = {}
     for r in rows:
         totals[r.from_state] = totals.get(r.from_state, 0) + r.n
     probs = {(r.from_state, r.to_state): r.n / totals[r.from_state] for r in rows}
     conversions = sum(r.n for r in rows if r.to_state == CONVERSION)
-    channels = sorted({r.to_state for r in rows} | {r.from_state for r in rows}
+    channels = sorted(({r.to_state for r in rows} | {r.from_state for r in rows})
                       - {START, CONVERSION, NULL_STATE})
     base = _absorption(channels, probs) if rows else 0.0
     effects = {c: ((base - _absorption(channels, probs, removed=c)) / base) if base > 0 else 0.0
                for c in channels}
     total_effect = sum(effects.values())
-    result = [(c, float(effects[c]),
+    result = [(c, int(journeys[c]), float(effects[c]),
                float(conversions * effects[c] / total_effect) if total_effect > 0 else 0.0)
-              for c in channels]
+              for c in channels if c in journeys]
     spark: SparkSession = sessions.sparkSession
-    credit = spark.createDataFrame(
-        result, "acquisition_channel string, removal_effect double, attributed_conversions double")
-    return touching.join(credit, "acquisition_channel", "inner").select(
-        "acquisition_channel", F.col("journeys_touching").cast("bigint"), "removal_effect",
-        "attributed_conversions")
+    return spark.createDataFrame(
+        result, "acquisition_channel string, journeys_touching bigint, removal_effect double, "
+                "attributed_conversions double")
