@@ -35,3 +35,42 @@ def test_removal_effects_match_the_hand_solved_chain(spark):
     assert out["B"].attributed_conversions == pytest.approx(2 * 0.5 / 1.25)
     assert out["A"].journeys_touching == 3
     assert out["B"].journeys_touching == 2
+
+
+def test_cluster_robust_errors_match_brute_force(spark):
+    import numpy as np
+
+    from eventlens.operators import statistics
+
+    # (browser, user type, purchased): one heavy browser holds many sessions.
+    rows = [("heavy", "Returning Session", i % 4 == 0) for i in range(12)]
+    rows += [("r1", "Returning Session", 1), ("r2", "Returning Session", 0),
+             ("n1", "New Session", 1), ("n2", "New Session", 0), ("n3", "New Session", 0),
+             ("n3", "New Session", 1), ("n4", "New Session", 0)]
+    rows.append(("odd", None, 1))  # odd row: no user type, belongs to no population
+    sessions = spark.createDataFrame(
+        [(u, t, int(y)) for u, t, y in rows],
+        "user_pseudo_id string, user_type string, has_purchase int")
+    pairs = spark.createDataFrame(
+        [("Returning vs New", "user_type", "Returning Session", "New Session", "Session", "-")],
+        "comparison_name string, dimension string, population_a string, population_b string, "
+        "unit_of_analysis string, interpretation_scope string")
+    out = statistics.cluster_robust_conversion_ci(sessions, pairs).collect()
+    assert len(out) == 1
+
+    def clustered(population):
+        members = [(u, int(y)) for u, t, y in rows if t == population]
+        y = np.array([v for _, v in members], dtype=float)
+        p, n = y.mean(), len(y)
+        users = sorted({u for u, _ in members})
+        sums = [sum(v - p for u2, v in members if u2 == u) for u in users]
+        g = len(users)
+        return p, g / (g - 1) * sum(s * s for s in sums) / n ** 2, g, n
+
+    pa, va, ga, na = clustered("Returning Session")
+    pb, vb, gb, nb = clustered("New Session")
+    r = out[0]
+    assert (r.users_a, r.users_b, r.sessions_a, r.sessions_b) == (ga, gb, na, nb)
+    assert r.difference == pytest.approx(pa - pb)
+    assert r.cluster_robust_standard_error == pytest.approx(np.sqrt(va + vb))
+    assert r.lower_95_ci == pytest.approx(pa - pb - 1.96 * np.sqrt(va + vb))
