@@ -14,7 +14,7 @@ from eventlens.operators import quality
 from eventlens.operators import extracts
 from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
-from eventlens.sources.tables import table_path
+from eventlens.sources.tables import read_parquet_if_any, table_path
 from eventlens.streaming import jobs as streaming
 
 
@@ -342,6 +342,9 @@ def _checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
 
 INCREMENTAL_COLUMNS = ["event_date", "event_ts", "event_name", "user_pseudo_id", "session_key",
                        "transaction_id", "purchase_revenue_usd", "items_in_event"]
+INCREMENTAL_SCHEMA = ("event_date date, event_ts timestamp, event_name string, "
+                      "user_pseudo_id string, session_key string, transaction_id string, "
+                      "purchase_revenue_usd double, items_in_event bigint")
 
 
 def incremental_shard_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,7 +358,10 @@ def incremental_shard_load(spark: SparkSession, source_dir: str) -> DataFrame:
     for day in pending:
         incremental.load_shard(spark, events, day, table)
     incremental.log_shards(spark, log, pending)
-    return spark.read.parquet(table).select(*INCREMENTAL_COLUMNS)
+    staged = read_parquet_if_any(spark, table)
+    if staged is None:
+        return spark.createDataFrame([], INCREMENTAL_SCHEMA)
+    return staged.select(*INCREMENTAL_COLUMNS)
 
 
 def merge_intraday_events(spark: SparkSession, source_dir: str) -> DataFrame:
