@@ -20,6 +20,8 @@ from eventlens.llm.text import stored
 WINDOW_WORDS = 8
 SHARED_WINDOWS = 0.5
 CONSISTENT_SLOTS = 0.8
+#: In the search for candidates every STEP-th window of a document is looked up.
+STEP = 4
 #: Benchmark windows that are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 200_000
 #: Measures and currencies that follow a number.
@@ -32,35 +34,58 @@ MARK = "\u0001"
 def template_words(text: Column) -> Column:
     """Words of the template in order; a placeholder keeps its value behind its kind."""
     text = F.coalesce(text, F.lit(""))
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"{MARK}p$1")
-    numbered = F.when(named.rlike("[0-9]"), F.regexp_replace(
-        F.regexp_replace(named, rf"(?i)(?<=[0-9] ?)(?<![\p{{L}}])({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {MARK}u$1"),
-        r"(?<![\p{L}\p{N}])([0-9]++(?:[.,][0-9]{1,9}){0,9})", f"{MARK}n$1")).otherwise(named)
-    return F.split(F.regexp_replace(F.lower(numbered), rf"^[^\p{{L}}\p{{N}}{MARK}]+|[^\p{{L}}\p{{N}}{MARK}]+$", ""),
-                   rf"[^\p{{L}}\p{{N}}{MARK}]+")
+    named = F.regexp_replace(text, r"(?<=[\p{Ll},;]) (\p{Lu}\p{Ll}+)", f" {MARK}p$1")
+    with_units = F.regexp_replace(named, rf"(?i)(?<=[0-9] ?)(?<![\p{{L}}])({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {MARK}u$1")
+    numbered = F.regexp_replace(with_units, r"(?<![\p{L}\p{N}])([0-9]++(?:[.,][0-9]{1,9}){0,9})", f"{MARK}n$1")
+    return F.split(F.lower(F.when(text.rlike("[0-9]"), numbered).otherwise(named)), rf"[^\p{{L}}\p{{N}}{MARK}]+")
+
+
+def _kinds(words: Column) -> Column:
+    """The words with placeholders cut to their kind."""
+    return F.when(F.exists(words, lambda w: w.startswith(MARK)),
+                  F.transform(words, lambda w: F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))).otherwise(words)
+
+
+def _hashed(words: Column, size: int, step: int) -> Column:
+    """Hashes of the windows that begin at every ``step``-th word; a shorter text is one window."""
+    def windows(kinds: Column) -> Column:
+        begins = F.sequence(F.lit(0), F.greatest(F.size(kinds) - size, F.lit(0)), F.lit(step))
+        return F.transform(begins, lambda i: F.xxhash64(F.slice(kinds, i + 1, size)))
+
+    # The outer array binds the words to a name, so that they are computed once and not per window.
+    return F.get(F.transform(F.transform(F.array(words), _kinds), windows), F.lit(0))
 
 
 def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS) -> DataFrame:
     """(key, at, window, slots): every window's hash and its slot values in order."""
-    words = texts.select(key, template_words(F.col("text")).alias("words")).filter("words[0] <> ''")
-    slotted = F.exists("words", lambda w: w.startswith(MARK))
-    kinds = F.when(slotted, F.transform("words", lambda w: F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))).otherwise(F.col("words"))
-    words = words.select(key, kinds.alias("kinds"), F.when(slotted, F.col("words")).alias("words"))
-    last = F.greatest(F.size("kinds") - size, F.lit(0))
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice("kinds", i + 1, size)))
-    rows = words.select(key, "words", F.posexplode(windows).alias("at", "window"))
-    slots = F.filter(F.slice("words", F.col("at") + 1, size), lambda w: w.startswith(MARK))
-    return rows.select(key, "at", "window", slots.alias("slots"))
+    words = stored(texts.select(key, F.filter(template_words(F.col("text")), lambda w: w != "").alias("words"))).filter("size(words) > 0")
+    rows = words.select(key, "words", F.posexplode(_hashed(F.col("words"), size, 1)).alias("at", "window"))
+    return rows.select(key, "at", "window", F.filter(F.slice("words", F.col("at") + 1, size), lambda w: w.startswith(MARK)).alias("slots"))
+
+
+def candidates(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
+    """Ids of documents that share a window with the benchmark, looking at every fourth window.
+
+    Half of an item's windows in a document leave a stretch of at least four in a row somewhere. Short
+    documents are looked at whole, with empty words at their ends removed.
+    """
+    words = template_words(F.col("text"))
+    short = F.length("text") < 40 * size
+    blocks = F.when(short, _hashed(F.filter(words, lambda w: w != ""), size, 1)).otherwise(_hashed(words, size, STEP))
+    return docs.select("doc_id", F.explode(blocks).alias("window")).join(windows, "window", "left_semi").select("doc_id").distinct()
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Findings: ``doc_id``, ``item_id``, ``n_windows`` shared and their ``share`` of the item's windows."""
-    items = stored(template_windows(benchmark.filter("item_id is not null").select("item_id", "text").distinct(), "item_id", size))
+    items = template_windows(benchmark.filter("item_id is not null").select("item_id", "text").distinct(), "item_id", size)
     n_items = items.groupBy("item_id").agg(F.countDistinct("window").alias("n_item"))
     right = items.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
-    if right.count() <= BROADCAST_WINDOWS:
-        right = F.broadcast(right)
-    hits = template_windows(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", size).join(right, "window")
+    known = right.select("window").distinct()
+    if known.count() <= BROADCAST_WINDOWS:
+        known = F.broadcast(known)
+    docs = docs.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    suspects = docs.join(stored(candidates(docs, known, size)), "doc_id", "left_semi")
+    hits = template_windows(suspects, "doc_id", size).join(right, "window")
     shared = stored(hits.groupBy("doc_id", "item_id", "window").agg(F.first(F.struct("item_slots", "slots"), ignorenulls=True).alias("s")))
     found = shared.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_windows")).join(n_items, "item_id")
 
