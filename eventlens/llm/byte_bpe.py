@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import BYTE_BASE, BYTE_VALUE, blocks, mix, range_hashes
+from eventlens.llm.text import BYTE_BASE, BYTE_VALUE, blocks, mix, range_hashes, small_batches
 
 #: Contractions; letters, digits or other signs with a space before them; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
             flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(offsets[-1]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

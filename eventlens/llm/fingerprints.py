@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import WORD_BASE, blocks, mix, range_hashes, split_words
+from eventlens.llm.text import WORD_BASE, blocks, mix, range_hashes, small_batches, split_words
 
 LEAST_SHARE, MOST_SHARE = 0.002, 0.2
 SUBSETS = 32
@@ -56,7 +56,7 @@ def lexicon(docs: DataFrame) -> np.ndarray:
         term, count = _add(term, count, parts)
         yield pa.RecordBatch.from_pydict({"term": term[count >= LEAST_SHARE * n].view(np.int64)})
 
-    texts = docs.select("text")
+    texts = small_batches(docs).select("text")
     likely = np.sort(texts.mapInArrow(frequent, "term long").distinct().toPandas()["term"].to_numpy(dtype=np.int64).view(np.uint64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

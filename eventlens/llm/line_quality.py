@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import SEPARATOR, blocks, held_out, split_words
+from eventlens.llm.text import SEPARATOR, blocks, held_out, small_batches, split_words
 
 TRAINING_DOCUMENTS = 2500
 THRESHOLD = 0.7
@@ -177,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
                 [batch.column("doc_id"), batch.column("quality"), pa.ListArray.from_arrays((first * OWN).astype(np.int32), own.astype(np.float32).ravel()),
                  pa.ListArray.from_arrays(first.astype(np.int32), length)], ["doc_id", "quality", "own", "length"])
 
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+    rows = (small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
             .mapInArrow(measure, "doc_id long, quality int, own array<float>, length array<long>").toPandas()
             .sort_values("doc_id"))
     if rows.empty:
@@ -195,7 +195,7 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
             score = model.score(model.raw_quality(own, length, first))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(score)], ["doc_id", "n_lines", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_lines long, score double")
+    return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_lines long, score double")
 
 
 def keep_good(docs: DataFrame, model: LineModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -206,4 +206,4 @@ def keep_good(docs: DataFrame, model: LineModel, threshold: float = THRESHOLD) -
         for batch in blocks(batches):
             yield batch.filter(pa.array(model.score(model.raw_quality(*line_measures(batch.column("text")))) >= threshold))
 
-    return docs.mapInArrow(run, columns)
+    return small_batches(docs).mapInArrow(run, columns)

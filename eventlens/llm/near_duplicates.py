@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import blocks, grams, mix, split_words, stored
+from eventlens.llm.text import blocks, grams, mix, small_batches, split_words, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -199,7 +199,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
     ``n_links`` counts the different texts it was found similar to; equal texts are not counted.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     idf = idf_table(docs)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

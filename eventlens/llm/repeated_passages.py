@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import WORD_BASE, blocks, mix, range_hashes, split_words, stored
+from eventlens.llm.text import WORD_BASE, blocks, mix, range_hashes, small_batches, split_words, stored
 
 WINDOW_WORDS = 35
 ROUNDS = 3
@@ -184,7 +184,7 @@ def _kept(texts: DataFrame, size: int) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Texts that lose words: ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (UTF-8, single spaces)."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     suspects = stored(_suspects(docs, size))
     return _kept(suspects.join(repeated_windows(suspects, size), "doc_id"), size)
 
@@ -194,7 +194,7 @@ def kept_digests(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     Texts that keep all their words are digested where they are read; only the others move.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     changed = remove_repeats(docs, size).select(F.col("doc_id").alias("_id"), "n_removed", F.sha2("kept", 256).alias("_sha"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from eventlens.sources.tables import ensure_checkpoint_dir
 
 #: Bytes of text handled at once inside a task; a longer document is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+#: Rows that Spark hands to a Python worker at once; whole texts make wide rows.
+BATCH_ROWS = 500
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -39,6 +41,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to pass rows with whole texts in small Arrow batches."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the quarter whose labels no model may learn from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
