@@ -148,7 +148,8 @@ def links(docs: DataFrame, signed: DataFrame, idf: np.ndarray, threshold: float)
     pairs = stored(candidates(signed))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     degree = ids.groupBy("id").agg(F.count("*").alias("n"))
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(degree, "id"))
+    # Both sides grow with the corpus, so neither may be broadcast.
+    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(degree.hint("merge"), "id"))
 
     # A text with very many partners would be read by one task; copies of it go to several.
     copies = F.ceil(F.col("n") / PARTNERS_PER_COPY).cast("int")
