@@ -157,7 +157,7 @@ def _suspects(docs: DataFrame, size: int) -> DataFrame:
     ranges = _ranges(docs, size)
     twice = ranges.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     found = ranges.join(twice, "key").groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    return docs.join(found, "doc_id")
+    return docs.join(found.hint("merge"), "doc_id")  # both sides grow with the corpus
 
 
 def _kept(texts: DataFrame, size: int) -> DataFrame:
