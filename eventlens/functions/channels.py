@@ -14,9 +14,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rule table larger than this is not configuration; refuse to compile it into an expression.
-MAX_RULE_ROWS = 10_000
-
 # The default grouping, used when no rule table is given: (order, channel, field, type, pattern).
 DEFAULT_CHANNEL_RULES = (
     (1, "Direct", "source", "equals", "(direct)"),
@@ -46,11 +43,8 @@ DEFAULT_CHANNEL_RULES = (
 
 
 def collect_rules(rules: DataFrame) -> list[tuple]:
-    """Read a rule table into sorted tuples, refusing tables too large to be configuration."""
-    rows = rules.select("rule_order", "channel", "match_field", "match_type", "pattern") \
-        .limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"channel rule table has more than {MAX_RULE_ROWS} rows")
+    """Read a rule table into sorted tuples."""
+    rows = rules.select("rule_order", "channel", "match_field", "match_type", "pattern").collect()
     return sorted((tuple(r) for r in rows), key=lambda r: (r[0], r[1]))
 
 

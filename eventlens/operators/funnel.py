@@ -26,14 +26,10 @@ DEFAULT_STEPS = (
 # Output column of each default step's time.
 STEP_COLUMNS = ("view_ts", "cart_ts", "checkout_ts", "purchase_ts")
 
-MAX_STEPS = 64
-
 
 def collect_steps(steps: DataFrame) -> list[tuple]:
     """The funnel step table as sorted (order, event name, stage) tuples."""
-    rows = steps.select("step_order", "event_name", "stage").limit(MAX_STEPS + 1).collect()
-    if len(rows) > MAX_STEPS:
-        raise ValueError(f"a funnel has at most {MAX_STEPS} steps")
+    rows = steps.select("step_order", "event_name", "stage").collect()
     return sorted(tuple(r) for r in rows)
 
 

@@ -79,9 +79,9 @@ def check_measures(raw: DataFrame, events: DataFrame, sessions: DataFrame, order
         count_where(F.col("order_revenue_usd") < 0).alias("negative_revenue"),
         F.sum(F.coalesce("order_revenue_usd", F.lit(0.0))).alias("order_revenue"),
         count_where(F.coalesce("order_revenue_usd", F.lit(0.0)) == 0).alias("zero_revenue"))
-    dm = daily.agg(F.sum("sessions").alias("mart_sessions"),
-                   F.sum("revenue_usd").alias("mart_revenue"),
-                   F.sum("transactions").alias("mart_transactions"))
+    dm = daily.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (
+        ("sessions", "mart_sessions"), ("revenue_usd", "mart_revenue"),
+        ("transactions", "mart_transactions"))])
     co = cohorts.agg(count_where(F.col("observed_purchaser_retention_rate") > 1)
                      .alias("retention_above_one"))
     # Six single-row aggregates: the cross joins combine one row each.

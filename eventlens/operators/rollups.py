@@ -38,12 +38,12 @@ def user_bucket(user: Column, buckets: int = USER_BUCKETS) -> Column:
 
 
 # -- sessions ----------------------------------------------------------------------------------
-def session_event_partials(events: DataFrame) -> DataFrame:
-    """One partial per keyed staged event."""
+def session_event_partials(events: DataFrame, *by: str) -> DataFrame:
+    """One partial per keyed staged event, with the columns ``by``."""
     name = F.col("event_name")
     ev = events.where(F.col("session_key").isNotNull())
     return ev.select(
-        "session_key", "user_pseudo_id",
+        *by, "session_key", "user_pseudo_id",
         F.col("event_date").alias("session_date"),
         F.col("event_ts").alias("session_start_ts"),
         F.col("event_ts").alias("session_end_ts"),
@@ -59,9 +59,9 @@ def session_event_partials(events: DataFrame) -> DataFrame:
     )
 
 
-def combine_sessions(partials: DataFrame) -> DataFrame:
-    """Merge partials per session key."""
-    return partials.groupBy("session_key").agg(
+def combine_sessions(partials: DataFrame, *by: str) -> DataFrame:
+    """Merge partials per session key and the columns ``by``."""
+    return partials.where("session_key is not null").groupBy("session_key", *by).agg(
         F.any_value("user_pseudo_id").alias("user_pseudo_id"),
         F.min("session_date").alias("session_date"),
         F.min("session_start_ts").alias("session_start_ts"),
@@ -78,12 +78,12 @@ def combine_sessions(partials: DataFrame) -> DataFrame:
 
 
 # -- orders ------------------------------------------------------------------------------------
-def order_event_partials(events: DataFrame) -> DataFrame:
-    """One partial per keyed purchase event."""
+def order_event_partials(events: DataFrame, *by: str) -> DataFrame:
+    """One partial per keyed purchase event, with the columns ``by``."""
     p = with_order_key(events.where((F.col("event_name") == "purchase")
                                     & F.col("session_key").isNotNull()))
     return p.select(
-        "order_key", "order_key_source",
+        *by, "order_key", "order_key_source",
         F.struct(F.col("transaction_id"), F.col("event_ts").alias("order_ts"),
                  F.col("event_date").alias("order_date"), F.col("user_pseudo_id"),
                  F.col("session_key")).alias("context"),
@@ -95,9 +95,9 @@ def order_event_partials(events: DataFrame) -> DataFrame:
     )
 
 
-def combine_orders(partials: DataFrame) -> DataFrame:
-    """Merge partials per order key."""
-    return partials.groupBy("order_key").agg(
+def combine_orders(partials: DataFrame, *by: str) -> DataFrame:
+    """Merge partials per order key and the columns ``by``."""
+    return partials.where("order_key is not null").groupBy("order_key", *by).agg(
         F.any_value("order_key_source").alias("order_key_source"),
         F.min_by("context", "context_order").alias("context"),
         F.min("context_order").alias("context_order"),

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.channels import DEFAULT_CHANNEL_RULES
 from eventlens.operators import rollups, staging
 from eventlens.sources import shards
-from eventlens.sources.tables import (overwrite_partitions, read_parquet_if_any, read_partitions,
-                                      upsert_partitions)
+from eventlens.sources.tables import (ensure_checkpoint_dir, overwrite_partitions,
+                                      read_parquet_if_any, read_partitions, upsert_partitions)
 
 SESSION_COLUMNS = ["session_key", "user_pseudo_id", "session_date", "session_start_ts",
                    "session_end_ts", "session_number", "event_count", "has_purchase",
@@ -81,30 +81,56 @@ def _values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
 
 
-def _batch_partials(spark: SparkSession, path: str, batch: str) -> DataFrame | None:
-    """The partials one batch wrote, read back from its own partition folders."""
+def _batch_partials(spark: SparkSession, path: str, batches: Sequence[str]) -> DataFrame | None:
+    """The partials that some batches wrote, read back from their own partition folders."""
     try:
-        return spark.read.option("basePath", path).parquet(f"{path}/*/batch={batch}")
+        return spark.read.option("basePath", path) \
+            .parquet(f"{path}/*/batch={{{','.join(batches)}}}")
     except AnalysisException:
         return None
 
 
+def _replace_partials(spark: SparkSession, path: str, parts: DataFrame, partition: str, key: str,
+                      batches: Sequence[str], context: list[str]) -> DataFrame | None:
+    """Replace all partials of ``batches`` by ``parts``; return old and new ones' ``context``.
+
+    A partition that a batch no longer fills gets a row without key, so nothing old remains in it.
+    """
+    old = _batch_partials(spark, path, batches)
+    if old is not None:
+        ensure_checkpoint_dir(spark)
+        old = old.select(partition, "batch", *context).distinct().checkpoint(eager=True)
+        parts = parts.unionByName(old.select(partition, "batch").distinct(),
+                                  allowMissingColumns=True)
+    overwrite_partitions(parts, path, [partition, "batch"])
+    new = _batch_partials(spark, path, batches)
+    if new is None:
+        return None
+    new = new.select(partition, "batch", *context)
+    return (new if old is None else new.unionByName(old)).where(F.col(key).isNotNull())
+
+
 def write_session_partials(spark: SparkSession, store: KeyedStore, staged: DataFrame,
-                           batch: str) -> DataFrame | None:
-    parts = rollups.combine_sessions(rollups.session_event_partials(staged)) \
-        .withColumns({"session_day": rollups.session_day(F.col("session_key")),
-                      "batch": F.lit(batch)})
-    overwrite_partitions(parts, store.session_partials, ["session_day", "batch"])
-    return _batch_partials(spark, store.session_partials, batch)
+                           batches: Sequence[str]) -> DataFrame | None:
+    parts = rollups.combine_sessions(rollups.session_event_partials(staged, "batch"), "batch") \
+        .withColumn("session_day", rollups.session_day(F.col("session_key")))
+    return _replace_partials(spark, store.session_partials, parts, "session_day", "session_key",
+                             batches, ["session_key"])
 
 
 def write_order_partials(spark: SparkSession, store: KeyedStore, staged: DataFrame,
-                         batch: str) -> DataFrame | None:
-    parts = rollups.combine_orders(rollups.order_event_partials(staged)) \
-        .withColumns({"user_bucket": rollups.user_bucket(F.col("context.user_pseudo_id")),
-                      "batch": F.lit(batch)})
-    overwrite_partitions(parts, store.order_partials, ["user_bucket", "batch"])
-    return _batch_partials(spark, store.order_partials, batch)
+                         batches: Sequence[str]) -> DataFrame | None:
+    parts = rollups.combine_orders(rollups.order_event_partials(staged, "batch"), "batch") \
+        .withColumn("user_bucket", rollups.user_bucket(F.col("context.user_pseudo_id")))
+    return _replace_partials(spark, store.order_partials, parts, "user_bucket", "order_key",
+                             batches, ["order_key", "context"])
+
+
+def _in_batches(staged: DataFrame, batch: str | Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Staged events with their ``batch``: one name for all, or a column that has the names given."""
+    if isinstance(batch, str):
+        return staged.withColumn("batch", F.lit(batch)), [batch]
+    return staged, list(batch)
 
 
 def _order_log(spark: SparkSession, store: KeyedStore, buckets: list) -> DataFrame | None:
@@ -117,13 +143,13 @@ def _flat_order_state(log: DataFrame) -> DataFrame:
 
 
 def merge_order_batch(spark: SparkSession, store: KeyedStore, staged: DataFrame,
-                      batch: str) -> None:
-    """Merge one batch of staged events into the order table.
+                      batch: str | Sequence[str]) -> None:
+    """Merge one or more batches of staged events into the order table.
 
     Every order of a browser with an order in the batch is re-sequenced, since a new or moved
     order can shift the numbers of that browser's later orders.
     """
-    mine = write_order_partials(spark, store, staged, batch)
+    mine = write_order_partials(spark, store, *_in_batches(staged, batch))
     if mine is None:
         return
     buckets = _values(mine, "user_bucket")
@@ -135,18 +161,20 @@ def merge_order_batch(spark: SparkSession, store: KeyedStore, staged: DataFrame,
     rows = rollups.sequence_user_orders(orders) \
         .withColumn("user_bucket", rollups.user_bucket(F.col("user_pseudo_id")))
     upsert_partitions(rows.select(*ORDER_COLUMNS, "user_bucket"), store.orders, "order_key",
-                      "user_bucket", buckets)
+                      "user_bucket", buckets, mine.select("order_key"))
 
 
-def merge_session_batch(spark: SparkSession, store: KeyedStore, staged: DataFrame, batch: str,
+def merge_session_batch(spark: SparkSession, store: KeyedStore, staged: DataFrame,
+                        batch: str | Sequence[str],
                         rules: Iterable[tuple] = DEFAULT_CHANNEL_RULES) -> None:
-    """Merge one batch of staged events into the session table (with order credit).
+    """Merge one or more batches of staged events into the session table (with order credit).
 
     Affected sessions are those with events in the batch plus those whose order credit may have
     moved: the first-row sessions of the batch's orders before and after the batch.
     """
-    sessions_in = write_session_partials(spark, store, staged, batch)
-    orders_in = write_order_partials(spark, store, staged, batch)
+    staged, batches = _in_batches(staged, batch)
+    sessions_in = write_session_partials(spark, store, staged, batches)
+    orders_in = write_order_partials(spark, store, staged, batches)
     if sessions_in is None:
         return
     affected = sessions_in.select("session_key")
@@ -154,9 +182,10 @@ def merge_session_batch(spark: SparkSession, store: KeyedStore, staged: DataFram
     log = _order_log(spark, store, order_buckets)
     if log is not None:
         touched = log.join(orders_in.select("order_key"), "order_key", "left_semi")
-        before = _flat_order_state(touched.where(F.col("batch") != batch))
+        before = _flat_order_state(touched.where(~F.col("batch").isin(batches)))
         after = _flat_order_state(touched)
-        affected = affected.unionByName(before.select("session_key")) \
+        affected = affected.unionByName(orders_in.select("context.session_key")) \
+            .unionByName(before.select("session_key")) \
             .unionByName(after.select("session_key"))
     affected = affected.distinct().withColumns({
         "session_day": rollups.session_day(F.col("session_key")),
@@ -182,7 +211,7 @@ def merge_session_batch(spark: SparkSession, store: KeyedStore, staged: DataFram
     rows = rollups.finalize_sessions(state, credit, rules) \
         .withColumn("session_day", rollups.session_day(F.col("session_key")))
     upsert_partitions(rows.select(*SESSION_COLUMNS, "session_day"), store.sessions,
-                      "session_key", "session_day", days)
+                      "session_key", "session_day", days, keys)
 
 
 SESSION_SCHEMA = ("session_key string, user_pseudo_id string, session_date date, "
@@ -199,7 +228,7 @@ def _read_or_empty(spark: SparkSession, path: str, columns: list[str], schema: s
     table = read_parquet_if_any(spark, path)
     if table is None:
         return spark.createDataFrame([], schema)
-    return table.select(*columns)
+    return table.select(*columns).where(F.col(columns[0]).isNotNull())
 
 
 def read_sessions(spark: SparkSession, store: KeyedStore) -> DataFrame:
@@ -229,7 +258,7 @@ def shard_fingerprints(spark: SparkSession, events_path: str, start: dt.date, en
     raw = shards.scan_event_shards(spark, events_path, start, end)
     rows = raw.groupBy(F.to_date("event_date", "yyyyMMdd").alias("shard_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).alias("checksum")).collect()
+        F.sum(F.xxhash64(*[x for c in raw.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)")).alias("checksum")).collect()
     return {r.shard_date: (int(r.rows), int(r.checksum)) for r in rows}
 
 
@@ -259,11 +288,17 @@ def apply_new_shards(spark: SparkSession, events_path: str, store: KeyedStore, s
                      end: dt.date, merge, **kwargs) -> list[dt.date]:
     """Merge every shard date that is new or changed since it was last merged; return them.
 
-    The merged dates' fingerprints are logged once the run's merges are done. A stop before that
-    only means those dates merge again on the next run, which is idempotent.
+    Each date is a batch of its own, which a later delivery replaces; the dates that are due are
+    merged in one pass over the export. They are logged when it is done: a stop before that only
+    means that they merge again on the next run, which is idempotent.
     """
     pending = pending_shards(spark, events_path, store.loaded_shards, start, end)
-    for day in pending:
-        apply_shards(spark, events_path, store, [day], merge, **kwargs)
-    log_shards(spark, store.loaded_shards, pending)
+    if pending:
+        days = list(pending)
+        raw = shards.scan_event_shards(spark, events_path, min(days), max(days))
+        names = [day.strftime("%Y%m%d") for day in days]
+        staged = staging.stg_events(raw.where(F.col("event_date").isin(names))) \
+            .withColumn("batch", F.date_format("event_date", "yyyyMMdd"))
+        merge(spark, store, staged, names, **kwargs)
+        log_shards(spark, store.loaded_shards, pending)
     return list(pending)

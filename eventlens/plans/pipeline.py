@@ -8,6 +8,7 @@ gate therefore publishes nothing, and a rerun after a stop starts from a new run
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,9 +87,21 @@ DESCENDING = {("mart_product_performance", "item_revenue_usd"),
 TOP_PRODUCTS_IN_EXTRACT = 10
 
 
-def extract_folder(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE,
+def extract_folder(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE,
                    root: str | None = None) -> str:
-    return table_path(spark, "extracts", namespace, root)
+    """Where the publications of one source are kept, each in a run folder of its own."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    return table_path(spark, f"extracts-{tag}", namespace, root)
+
+
+def latest_publication(spark: SparkSession, base: str) -> str | None:
+    """The newest complete run folder under ``base``. The manifest is written last, so a run that
+    has one is complete; runs at the same time never touch each other's files."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{base}/run-*/{extracts.MANIFEST_NAME}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    runs = [f.getPath().getParent().getParent().toString() for f in found or []]
+    return max(runs, default=None)
 
 
 def summary_frames(b: Build) -> dict[str, DataFrame]:
@@ -118,14 +131,17 @@ def publish_extracts(spark: SparkSession, source_dir: str, folder: str | None =
     """
     run_namespace = f"_staging/{namespace}-extracts-{uuid.uuid4().hex[:12]}"
     b = Build(spark, source_dir, persist=True, namespace=run_namespace, root=root)
-    folder = folder or extract_folder(spark, namespace, root)
+    if folder is None:
+        run = f"run-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        folder = f"{extract_folder(spark, source_dir, namespace, root)}/{run}"
     try:
         quality.publish_gate(b.dq_results)
         for name, df in summary_frames(b).items():
             extracts.export_csv(df, f"{folder}/{name}", single_part=True)
         for name, (table, order) in TABLE_EXPORTS.items():
             cols = [F.desc(c) if (table, c) in DESCENDING else F.col(c) for c in order]
-            extracts.export_csv(getattr(b, table), f"{folder}/{name}", order_by=cols)
+            extracts.export_csv(getattr(b, table), f"{folder}/{extracts.TABLE_FOLDER}/{name}",
+                                order_by=cols)
         manifest = extracts.extract_manifest(spark, folder, SUMMARY_EXTRACTS)
         manifest_path = f"{folder}/{extracts.MANIFEST_NAME}"
         extracts.export_csv(manifest, manifest_path, order_by=["file"], single_part=True)
@@ -167,24 +183,25 @@ REQUIRED_COLUMNS = {
 }
 
 
-def _published(spark: SparkSession, source_dir: str, namespace: str, root: str | None
-               ) -> tuple[Build, str]:
-    folder = extract_folder(spark, namespace, root)
-    publish_extracts(spark, source_dir, folder, namespace, root)
-    return Build(spark, source_dir, namespace=namespace, root=root), folder
+def _published(spark: SparkSession, source_dir: str, namespace: str, root: str | None) -> str:
+    """The newest publication of the source as it stands; the first one is made when there is none."""
+    base = extract_folder(spark, source_dir, namespace, root)
+    if latest_publication(spark, base) is None:
+        publish_extracts(spark, source_dir, None, namespace, root)
+    return latest_publication(spark, base)
 
 
 def verify_published_manifest(spark: SparkSession, source_dir: str,
                               namespace: str = DEFAULT_NAMESPACE,
                               root: str | None = None) -> DataFrame:
-    """Publish the extracts, then compare the folder with the manifest written beside it."""
-    _, folder = _published(spark, source_dir, namespace, root)
+    """Compare the newest published extracts, as they are now, with their manifest."""
+    folder = _published(spark, source_dir, namespace, root)
     return extracts.verify_manifest(read_manifest(spark, folder), spark, folder)
 
 
 def check_published_extracts(spark: SparkSession, source_dir: str,
                              namespace: str = DEFAULT_NAMESPACE,
                              root: str | None = None) -> DataFrame:
-    """Publish the extracts, then check each one's header and row count."""
-    _, folder = _published(spark, source_dir, namespace, root)
+    """Check each newest published extract's header and row count."""
+    folder = _published(spark, source_dir, namespace, root)
     return extracts.check_extract_contract(spark, folder, REQUIRED_COLUMNS)

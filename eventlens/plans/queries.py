@@ -294,12 +294,12 @@ def publish_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def verify_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the extracts and verify the folder against its manifest."""
+    """Verify the newest published extracts against their manifest."""
     return pipeline.verify_published_manifest(spark, source_dir)
 
 
 def check_extract_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the extracts and check each one's required columns and rows."""
+    """Check the newest published extracts for required columns and rows."""
     return pipeline.check_published_extracts(spark, source_dir)
 
 
@@ -392,46 +392,47 @@ def upsert_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame
     return incremental.read_orders(spark, store)
 
 
-def _stream_source(source_dir: str) -> tuple[str, str]:
-    return source_dir.rstrip("/"), "site_events*.parquet"
+def _stream_source(source_dir: str) -> str:
+    """The event export as a path pattern, which fits a single file and a folder of part files."""
+    return f"{source_dir.rstrip('/')}/site_events*.parquet"
 
 
 def stream_stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the event stream into a table through an exactly-once file sink."""
-    folder, glob = _stream_source(source_dir)
+    source = _stream_source(source_dir)
     root = _state_root(spark, source_dir, "stream_stage")
-    return streaming.stream_stage_events(spark, folder, f"{root}/stg_events",
-                                         _checkpoint(spark, source_dir, "stream_stage"), glob)
+    return streaming.stream_stage_events(spark, source, f"{root}/stg_events",
+                                         _checkpoint(spark, source_dir, "stream_stage"))
 
 
 def stream_session_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session rollups maintained from the event stream."""
-    folder, glob = _stream_source(source_dir)
+    source = _stream_source(source_dir)
     rules = _build(spark, source_dir).channel_rules
     return streaming.stream_session_rollup(
-        spark, folder, _state_root(spark, source_dir, "stream_sessions"),
-        _checkpoint(spark, source_dir, "stream_sessions"), rules, glob)
+        spark, source, _state_root(spark, source_dir, "stream_sessions"),
+        _checkpoint(spark, source_dir, "stream_sessions"), rules)
 
 
 def stream_order_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated orders maintained from the purchase stream."""
-    folder, glob = _stream_source(source_dir)
+    source = _stream_source(source_dir)
     return streaming.stream_order_dedup(
-        spark, folder, _state_root(spark, source_dir, "stream_orders"),
-        _checkpoint(spark, source_dir, "stream_orders"), glob)
+        spark, source, _state_root(spark, source_dir, "stream_orders"),
+        _checkpoint(spark, source_dir, "stream_orders"))
 
 
 def stream_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running daily counts per shard date from the event stream."""
-    folder, glob = _stream_source(source_dir)
+    source = _stream_source(source_dir)
     return streaming.stream_daily_kpis(
-        spark, folder, _state_root(spark, source_dir, "stream_daily"),
-        _checkpoint(spark, source_dir, "stream_daily"), glob)
+        spark, source, _state_root(spark, source_dir, "stream_daily"),
+        _checkpoint(spark, source_dir, "stream_daily"))
 
 
 def stream_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event counts per UTC hour and event name from the event stream."""
-    folder, glob = _stream_source(source_dir)
+    source = _stream_source(source_dir)
     root = _state_root(spark, source_dir, "stream_hourly")
     return streaming.stream_hourly_event_counts(
-        spark, folder, f"{root}/hourly", _checkpoint(spark, source_dir, "stream_hourly"), glob)
+        spark, source, f"{root}/hourly", _checkpoint(spark, source_dir, "stream_hourly"))

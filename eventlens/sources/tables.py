@@ -143,10 +143,11 @@ def read_partitions(spark: SparkSession, path: str, column: str, values) -> Data
 
 
 def upsert_partitions(rows: DataFrame, path: str, keys: str | list[str], partition: str,
-                      values) -> None:
+                      values, gone: DataFrame | None = None) -> None:
     """``upsert_by_key`` when the partitions receiving rows are known: ``values``.
 
-    Only those partition folders are read and rewritten.
+    Only those partition folders are read and rewritten. Keys in ``gone`` that ``rows`` lacks are
+    removed; a row without key stands in each partition, so that one left empty is replaced too.
     """
     spark = rows.sparkSession
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -156,6 +157,11 @@ def upsert_partitions(rows: DataFrame, path: str, keys: str | list[str], partiti
         return
     ensure_checkpoint_dir(spark)
     new_keys = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    if gone is not None:
+        new_keys = new_keys.union(gone.select(*keys))
+        marks = spark.createDataFrame([(v,) for v in values], rows.select(partition).schema)
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+        existing = existing.where(" and ".join(f"{k} is not null" for k in keys))
     cond = [existing[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
     kept = existing.join(new_keys, cond, "left_anti")
     merged = kept.unionByName(rows.select(*existing.columns)).checkpoint(eager=True)

@@ -24,25 +24,24 @@ from eventlens.sources import shards
 from eventlens.sources.schema import RAW_EVENT
 from eventlens.sources.tables import overwrite_partitions, read_parquet_if_any, upsert_by_key
 
+# Input files of one micro-batch: a stop loses at most this much progress.
+FILES_PER_BATCH = 500
+
 STAGED_STREAM_COLUMNS = ["event_date", "event_ts", "event_name", "user_pseudo_id", "session_key",
                          "transaction_id", "purchase_revenue_usd", "items_in_event"]
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw events arriving as Parquet files in ``folder``, read with the source schema."""
-    reader = spark.readStream.format("parquet").schema(RAW_EVENT)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+def event_stream(spark: SparkSession, source: str,
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw events arriving as Parquet files at the path or path pattern ``source``."""
+    return spark.readStream.format("parquet").schema(RAW_EVENT) \
+        .option("maxFilesPerTrigger", max_files_per_trigger).load(source)
 
 
-def staged_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def staged_stream(spark: SparkSession, source: str,
                   start: dt.date = shards.DEFAULT_WINDOW[0], end: dt.date = shards.DEFAULT_WINDOW[1],
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    raw = shards.in_window(event_stream(spark, folder, file_glob, max_files_per_trigger),
+                  max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    raw = shards.in_window(event_stream(spark, source, max_files_per_trigger),
                            start, end)
     return staging.stg_events(raw)
 
@@ -53,21 +52,19 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def stream_stage_events(spark: SparkSession, folder: str, sink: str, checkpoint: str,
-                        file_glob: str | None = None, max_files_per_trigger: int | None = None
+def stream_stage_events(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH
                         ) -> DataFrame:
     """Stage every windowed event into a Parquet table, exactly once; return the table."""
-    q = staged_stream(spark, folder, file_glob, max_files_per_trigger=max_files_per_trigger) \
+    q = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .writeStream.format("parquet").option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start(sink)
     _drain(q)
     return spark.read.parquet(sink).select(*STAGED_STREAM_COLUMNS)
 
 
-def stream_session_rollup(spark: SparkSession, folder: str, store_root: str, checkpoint: str,
+def stream_session_rollup(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                           rules: Iterable[tuple] = DEFAULT_CHANNEL_RULES,
-                          file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the session table current from the event stream; return it after draining."""
     store = KeyedStore(store_root)
     rules = list(rules)
@@ -75,23 +72,22 @@ def stream_session_rollup(spark: SparkSession, folder: str, store_root: str, che
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_session_batch(batch.sparkSession, store, batch, f"s{batch_id:012d}", rules)
 
-    q = staged_stream(spark, folder, file_glob, max_files_per_trigger=max_files_per_trigger) \
+    q = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     _drain(q)
     return read_sessions(spark, store)
 
 
-def stream_order_dedup(spark: SparkSession, folder: str, store_root: str, checkpoint: str,
-                       file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_order_dedup(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Deduplicate the purchase stream into the order table; return it after draining."""
     store = KeyedStore(store_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_order_batch(batch.sparkSession, store, batch, f"s{batch_id:012d}")
 
-    staged = staged_stream(spark, folder, file_glob, max_files_per_trigger=max_files_per_trigger)
+    staged = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     q = staged.where((F.col("event_name") == "purchase") & F.col("session_key").isNotNull()) \
         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -109,8 +105,7 @@ def merge_daily_kpi_batch(spark: SparkSession, root: str, batch: DataFrame, batc
     totals = batch.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_name") == "purchase").alias("purchase_events"),
-        F.sum(F.when(F.col("event_name") == "purchase",
-                     F.coalesce("purchase_revenue_usd", F.lit(0.0)))).alias("revenue"))
+        F.sum(F.coalesce("purchase_revenue_usd", F.lit(0.0))).alias("revenue"))
     members = batch.select("event_date", F.lit("user").alias("kind"),
                            F.col("user_pseudo_id").alias("member")) \
         .unionByName(batch.select("event_date", F.lit("session").alias("kind"),
@@ -144,23 +139,21 @@ def merge_daily_kpi_batch(spark: SparkSession, root: str, batch: DataFrame, batc
     upsert_by_key(rows, f"{root}/daily_kpis", "event_date", "day")
 
 
-def stream_daily_kpis(spark: SparkSession, folder: str, root: str, checkpoint: str,
-                      file_glob: str | None = None, max_files_per_trigger: int | None = None
+def stream_daily_kpis(spark: SparkSession, source: str, root: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH
                       ) -> DataFrame:
     """Running daily counts per shard date, corrected as late rows arrive."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_daily_kpi_batch(batch.sparkSession, root, batch, f"s{batch_id:012d}")
 
-    q = staged_stream(spark, folder, file_glob, max_files_per_trigger=max_files_per_trigger) \
+    q = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     _drain(q)
     return spark.read.parquet(f"{root}/daily_kpis").select(*DAILY_KPI_COLUMNS)
 
 
-def stream_hourly_event_counts(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                               file_glob: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
+                               max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Event counts per UTC hour and event name, from a one-hour event-time window aggregate.
 
     The aggregation state lives in the checkpoint's state store; in update mode each batch emits
@@ -174,7 +167,7 @@ def stream_hourly_event_counts(spark: SparkSession, folder: str, table: str, che
         if not rows.isEmpty():
             upsert_by_key(rows, table, ["hour_start", "event_name"], "day")
 
-    counts = staged_stream(spark, folder, file_glob, max_files_per_trigger=max_files_per_trigger) \
+    counts = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .groupBy(F.window("event_ts", "1 hour"), "event_name") \
         .agg(F.count(F.lit(1)).alias("events"))
     q = counts.writeStream.outputMode("update").foreachBatch(upsert) \

@@ -7,7 +7,9 @@ import os
 import shutil
 
 import oracle
-from eventlens.operators import extracts
+from eventlens.operators import extracts, staging
+from eventlens.operators import orders as dedup
+from eventlens.operators import sessions as facts
 from eventlens.plans import incremental, pipeline
 from eventlens.plans.build import Build
 from eventlens.streaming import jobs as streaming
@@ -47,18 +49,19 @@ def test_daily_merges_in_any_order_equal_the_batch_facts(spark, data_dir, scratc
 def test_streams_end_equal_to_the_batch_facts(spark, data_dir, scratch_dir):
     source = f"{data_dir}/sf0.001"
     b = Build(spark, source)
+    # An export in part files: the stream must read the folder's files, whatever their names.
+    spark.read.parquet(f"{source}/site_events.parquet").repartition(3) \
+        .write.parquet(f"{scratch_dir}/site_events.parquet")
+    folder = f"{scratch_dir}/site_events*.parquet"
     sessions = streaming.stream_session_rollup(
-        spark, source, f"{scratch_dir}/s", f"{scratch_dir}/s_ck", b.channel_rules,
-        "site_events*.parquet")
+        spark, folder, f"{scratch_dir}/s", f"{scratch_dir}/s_ck", b.channel_rules)
     assert not oracle.diff(_rows(sessions, incremental.SESSION_COLUMNS),
                            _rows(b.fct_sessions, incremental.SESSION_COLUMNS), digits=6)
-    orders = streaming.stream_order_dedup(spark, source, f"{scratch_dir}/o", f"{scratch_dir}/o_ck",
-                                          "site_events*.parquet")
+    orders = streaming.stream_order_dedup(spark, folder, f"{scratch_dir}/o", f"{scratch_dir}/o_ck")
     assert not oracle.diff(_rows(orders, incremental.ORDER_COLUMNS),
                            _rows(b.fct_orders, incremental.ORDER_COLUMNS), digits=6)
     # A restart with nothing new changes nothing.
-    again = streaming.stream_order_dedup(spark, source, f"{scratch_dir}/o", f"{scratch_dir}/o_ck",
-                                         "site_events*.parquet")
+    again = streaming.stream_order_dedup(spark, folder, f"{scratch_dir}/o", f"{scratch_dir}/o_ck")
     assert again.count() == orders.count()
 
 
@@ -85,8 +88,11 @@ def test_manifest_round_trip_and_tampering(spark, data_dir, scratch_dir):
         os.remove(removed)
     extracts.export_csv(spark.createDataFrame([(1,)], "x int"), f"{folder}/unlisted.csv",
                         single_part=True)
+    with open(f"{folder}/notes.txt", "w") as stray:
+        stray.write("left behind\n")
     status = {r.file: r.status for r in
               extracts.verify_manifest(manifest, spark, folder).collect()}
+    assert status["notes.txt"] == "extra"
     assert status["funnel.csv"] == "hash_mismatch"
     assert status["weekly_trend.csv"] == "missing"
     assert status["unlisted.csv"] == "extra"
@@ -111,3 +117,30 @@ def test_reruns_merge_only_new_or_changed_shards(spark, data_dir, scratch_dir):
     copy = f"{scratch_dir}/site_events.parquet"
     raw.unionByName(repeated).write.parquet(copy)
     assert list(incremental.pending_shards(spark, copy, store.loaded_shards, START, END)) == [day]
+
+
+def test_a_redelivered_shard_that_lost_rows_equals_the_batch_facts(spark, data_dir, scratch_dir):
+    b = Build(spark, f"{data_dir}/sf0.001", START, END)
+    raw = spark.read.parquet(b.source_path("site_events"))
+    raw = raw.where(raw.event_date.between("20231110", "20231116"))
+    first, second = f"{scratch_dir}/first.parquet", f"{scratch_dir}/second.parquet"
+    raw.write.parquet(first)
+    buyer = raw.where("event_name = 'purchase' and user_pseudo_id is not null").first()
+    raw.where(~((raw.event_date == buyer.event_date) &
+                raw.user_pseudo_id.eqNullSafe(buyer.user_pseudo_id))).write.parquet(second)
+    sessions = incremental.KeyedStore(f"{scratch_dir}/sessions")
+    orders = incremental.KeyedStore(f"{scratch_dir}/orders")
+    for source in (first, second):
+        incremental.apply_new_shards(spark, source, sessions, START, END,
+                                     incremental.merge_session_batch, rules=b.channel_rules)
+        incremental.apply_new_shards(spark, source, orders, START, END,
+                                     incremental.merge_order_batch)
+    staged = staging.stg_events(spark.read.parquet(second))
+    want_orders = dedup.dedup_orders(staged)
+    got = incremental.read_orders(spark, orders)
+    assert sorted(r.order_key for r in got.collect()) == \
+        sorted(r.order_key for r in want_orders.collect())
+    want = facts.fct_sessions(staged, want_orders, b.channel_rules)
+    assert not oracle.diff(_rows(incremental.read_sessions(spark, sessions),
+                                 incremental.SESSION_COLUMNS),
+                           _rows(want, incremental.SESSION_COLUMNS), digits=6)
