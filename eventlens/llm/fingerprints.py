@@ -67,11 +67,11 @@ def lexicon(docs: DataFrame) -> np.ndarray:
             if len(likely):
                 at = np.minimum(np.searchsorted(likely, term), len(likely) - 1)
                 seen += np.bincount(at[likely[at] == term], minlength=len(likely))
-        yield pa.RecordBatch.from_pydict({"at": np.arange(-1, len(likely)), "n": np.append(n, seen)})
+        met = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"at": np.append(met, -1), "n": np.append(seen[met], n)})
 
-    counts = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas().set_index("at")["n"].sort_index()
-    if counts.empty:
-        return likely
+    counts = texts.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas().set_index("at")["n"]
+    counts = counts.reindex(range(-1, len(likely)), fill_value=0)
     share = counts.to_numpy()[1:] / max(1, counts.iloc[0])
     return likely[(share >= LEAST_SHARE) & (share <= MOST_SHARE)]
 
