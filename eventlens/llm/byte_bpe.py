@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -64,8 +65,10 @@ class PerfectHash:
                     break
                 d += 1
             self._take(free, group, slots, bucket, d)
-        for group, slot in zip(members[alone:], np.flatnonzero(free), strict=False):
-            self._take(free, group, np.array([slot]), bucket, -slot)
+        if single := members[alone:]:
+            keys_alone = np.concatenate(single)
+            self.key_index[keys_alone] = slots = np.flatnonzero(free)
+            self.shift[bucket[keys_alone].astype(np.int64)] = -slots
 
         for key, slot in enumerate(self.key_index.argsort()):
             self.keys[key] = keys[slot]
@@ -89,15 +92,29 @@ class PerfectHash:
         return np.array([self.key_index[s] if self.keys[s] == p else -1 for s, p in zip(slots.tolist(), pieces, strict=True)])
 
 
-class ByteBpe:
-    """Encoder and decoder for a rank file: one base64 token and its rank a line."""
+def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
+    """A rank file's tokens with their ranks: one base64 token and its rank a line."""
+    return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
+
+
+class Decoder:
+    """Token ids back to bytes."""
+
+    def __init__(self, lines: Iterable[bytes]):
+        self.token = {rank: token for token, rank in read_ranks(lines).items()}
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.token.__getitem__, ids))
+
+
+class Encoder:
+    """Texts to token ids."""
 
     def __init__(self, lines: Iterable[bytes]):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
+        self.ranks = read_ranks(lines)
         tokens = list(self.ranks)
         self.whole = PerfectHash(tokens)
         self.ids = np.array([self.ranks[t] for t in tokens])
-        self.token = {rank: token for token, rank in self.ranks.items()}
         self.single = [self.ranks[bytes([b])] for b in range(256)]
         #: The token that two adjacent tokens make, which is also the rank of their merge.
         self.merged = {self.ranks[t[:k]] << 20 | self.ranks[t[k:]]: rank for t, rank in self.ranks.items()
@@ -150,19 +167,12 @@ class ByteBpe:
             self.known[text] = (int(self.ids[found]),) if found >= 0 else self.merge(piece)
         return [list(chain.from_iterable(map(self.known.__getitem__, x))) for x in split]
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids))
-
-
-_loaded: dict[str, ByteBpe] = {}
-
 
-def _load(name: str) -> ByteBpe:
-    """The vocabulary from the files that Spark sent to this executor; a worker reads it once."""
-    if name not in _loaded:
-        with open(SparkFiles.get(name), "rb") as lines:
-            _loaded[name] = ByteBpe(lines)
-    return _loaded[name]
+@cache
+def _load(kind: type[Encoder] | type[Decoder], name: str) -> Encoder | Decoder:
+    """An encoder or decoder from the files that Spark sent to this executor; a worker makes it once."""
+    with open(SparkFiles.get(name), "rb") as lines:
+        return kind(lines)
 
 
 def _send(df: DataFrame, vocabulary: str) -> str:
@@ -176,7 +186,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     name = _send(docs, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _load(name)
+        bpe = _load(Encoder, name)
         for batch in blocks(batches):
             ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
@@ -191,7 +201,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     name = _send(encoded, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _load(name)
+        bpe = _load(Decoder, name)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -47,7 +47,7 @@ def test_bpe_equals_tiktoken_and_gives_back_every_text(spark, odd_documents):
     rng = random.Random(5)
     texts = ["".join(rng.choices("ab  \n\t's'reé中1½\u0085😀!_", k=rng.randint(0, 60))) for _ in range(300)]
     with open(path, "rb") as lines:
-        ranks = byte_bpe.ByteBpe(lines).ranks
+        ranks = byte_bpe.read_ranks(lines)
     exact = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = frame(spark, texts).union(odd_documents.select(F.col("doc_id") + 1000, "text"))
     rows = byte_bpe.decode(byte_bpe.encode(docs, path), path).join(docs, "doc_id").collect()
