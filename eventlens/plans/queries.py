@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import quality
+from eventlens.operators import behaviour, quality
 from eventlens.operators import extracts
 from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
@@ -436,3 +436,38 @@ def stream_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFram
     root = _state_root(spark, source_dir, "stream_hourly")
     return streaming.stream_hourly_event_counts(
         spark, source, f"{root}/hourly", _checkpoint(spark, source_dir, "stream_hourly"))
+
+
+# -- behaviour over time ---------------------------------------------------------------------
+def checkout_step_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ordered checkout steps per device, to find the one that loses sessions."""
+    b = _build(spark, source_dir)
+    return behaviour.checkout_step_funnel(b.stg_events, b.fct_sessions)
+
+
+def session_engagement_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantiles of engagement and events per session, to set engagement thresholds."""
+    return behaviour.session_engagement_distribution(_build(spark, source_dir).fct_sessions)
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct browsers over the trailing 1, 7 and 28 days of each date."""
+    b = _build(spark, source_dir)
+    return behaviour.rolling_active_users(b.fct_sessions, b.start, b.end)
+
+
+def product_view_to_purchase_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long browsers take from first viewing a category to buying from it."""
+    b = _build(spark, source_dir)
+    return behaviour.product_view_to_purchase_lag(b.stg_item_events, b.purchase_item_lines)
+
+
+def second_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of purchasers who bought again by each day after their first order."""
+    b = _build(spark, source_dir)
+    return behaviour.second_purchase_curve(b.mart_customer_summary, b.end)
+
+
+def weekly_revenue_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly revenue changes split into traffic, order rate and order value."""
+    return behaviour.weekly_revenue_drivers(_build(spark, source_dir).fct_sessions)
