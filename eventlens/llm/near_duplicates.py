@@ -6,9 +6,11 @@
    (between 1 and 1.5, so a text copied often still weighs almost as much as an edit made once).
 3. Improved consistent weighted sampling draws one sample per cell of a signature: shingles are
    dealt over the cells by hash, and cells that stay empty are filled from further dealings.
-4. Signatures are cut into bands. Documents that share a band are compared with the first and the
-   last document of that bucket, never with each other in all pairs.
-5. A pair is a link when the weighted Jaccard similarity of the whole texts reaches the threshold.
+4. Signatures are cut into bands. Documents that share a band are first compared with the first and
+   the last document of that bucket, which joins most of a large group at little cost.
+5. Every other pair of a bucket is compared too, unless links found so far already put both in one
+   class. Large buckets are dealt over blocks that meet each other in tasks of limited size.
+6. A pair is a link when the weighted Jaccard similarity of the whole texts reaches the threshold.
    Classes are the connected components of the links.
 
 Equal texts are one text from step 3 on, whatever their number. A null text counts as empty, texts
@@ -33,6 +35,8 @@ CELLS = 1 << 16
 DEALINGS = 6
 #: A text compared with more others than this is sent to several tasks.
 PARTNERS_PER_COPY = 64
+#: Bytes of text in one block of a bucket; a task holds two blocks at once.
+BUCKET_BLOCK_BYTES = 1 << 21
 
 
 def idf_table(docs: DataFrame) -> np.ndarray:
@@ -144,7 +148,7 @@ def candidates(signed: DataFrame) -> DataFrame:
 
 
 def links(docs: DataFrame, signed: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """The candidate pairs whose texts are similar enough."""
+    """Pairs of similar texts that connect every two similar texts of a bucket, directly or by others."""
     pairs = stored(candidates(signed))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     degree = ids.groupBy("id").agg(F.count("*").alias("n"))
@@ -170,7 +174,63 @@ def links(docs: DataFrame, signed: DataFrame, idf: np.ndarray, threshold: float)
                 near = similarity(part.column("text_a"), part.column("text_b"), idf) >= threshold
                 yield part.select(["a", "b"]).filter(pa.array(near))
 
-    return joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    first = stored(joined.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
+    return first.union(links_between_classes(texts, signed, components(first), idf, threshold))
+
+
+def linked_in_block(block: pa.Table, idf: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (a, b) of similar texts in different classes; a link makes one class of two at once.
+
+    Rows have ``text``, ``class_id``, ``part`` and ``bands``. Where there are two parts, only pairs
+    across them count. A pair that shares several bands counts in the first one, ``at``.
+    """
+    doc, shingle, weight = weighted_shingles(block.column("text").combine_chunks(), idf)
+    n = block.num_rows
+    total = np.bincount(doc, weight, n)
+    terms, term = np.unique(shingle, return_inverse=True)
+    begin = np.searchsorted(doc, np.arange(n + 1))
+    part, at = block.column("part").to_numpy(), block.column("at")[0].as_py()
+    bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(n, BANDS)
+    names, group = np.unique(block.column("class_id").to_numpy(), return_inverse=True)
+    # Texts of the largest class need no comparison with each other, so the others lead.
+    leads = group != np.bincount(group, minlength=len(names)).argmax()
+    across = part.min() != part.max()
+    own, left, right = np.zeros(len(terms)), [], []
+    for a in np.flatnonzero(leads):
+        other = (group != group[a]) & ~(leads & (np.arange(n) < a)) & ((part != part[a]) | (not across))
+        other[other] = (bands[other] == bands[a]).argmax(axis=1) == at
+        if not other.any():
+            continue
+        mine = slice(begin[a], begin[a + 1])
+        own[term[mine]] = weight[mine]
+        shared = np.bincount(doc, np.minimum(own[term], weight), n)
+        own[term[mine]] = 0
+        for b in np.flatnonzero(other & (shared >= threshold * np.maximum(total + total[a] - shared, 1e-9))):
+            if group[a] != group[b]:
+                group[group == group[b]] = group[a]
+                left.append(a)
+                right.append(b)
+    return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+
+
+def links_between_classes(texts: DataFrame, signed: DataFrame, classes: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Links between texts that share a bucket but no class yet."""
+    known = (signed.join(texts.select("id", F.octet_length("text").alias("size")).hint("merge"), "id").join(classes, "id", "left")
+             .select("id", "size", "bands", F.coalesce("class_id", "id").alias("class_id")))
+    banded = known.select("*", F.posexplode("bands").alias("at", "band"))
+    mixed = (banded.groupBy("band").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi"), F.sum("size").alias("size"))
+             .filter("lo <> hi").select("band", F.ceil(F.col("size") / BUCKET_BLOCK_BYTES).cast("int").alias("n_parts")))
+    dealt = (banded.join(mixed.hint("merge"), "band").withColumn("part", F.expr("cast(pmod(xxhash64(id), n_parts) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
+             .select("id", "class_id", "bands", "at", "band", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        a, b = (block.column("id").to_numpy()[rows] for rows in linked_in_block(block, idf, threshold))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return (dealt.join(texts.select("id", "text").hint("merge"), "id").groupBy("band", "low", "high")
+            .applyInArrow(compare, "a long, b long").distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -198,7 +258,8 @@ def components(edges: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (least doc_id of its class) and ``n_links``.
 
-    ``n_links`` counts the different texts it was found similar to; equal texts are not counted.
+    ``n_links`` is a partial count: the different texts it was compared with and found similar to. Texts
+    known to be of one class are not compared again, and equal texts are not counted.
     """
     docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     idf = idf_table(docs)

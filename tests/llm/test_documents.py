@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -42,6 +44,28 @@ def test_near_duplicates_link_edited_copies_only(spark, odd_documents):
     assert near_duplicates.near_duplicate_classes(odd_documents.limit(0)).count() == 0
 
 
+def test_near_duplicate_classes_hold_every_link_of_a_large_group(spark, monkeypatch):
+    # Copies with two to six words changed each: most are similar to some others, few to any given one.
+    base, rng, rows = prose(1, 300), random.Random(2), []
+    for k in range(300):
+        words = list(base)
+        for at in rng.sample(range(300), rng.randint(2, 6)):
+            words[at] = f"changed{k}"
+        rows.append(" ".join(words))
+    docs = frame(spark, rows)
+    idf, texts = near_duplicates.idf_table(docs), pa.array(rows)
+    want = list(range(len(rows)))
+    for a in range(len(rows)):
+        near = near_duplicates.similarity(pa.array([rows[a]] * len(rows)), texts, idf) >= near_duplicates.THRESHOLD
+        joined = {want[b] for b in np.flatnonzero(near)} | {want[a]}
+        want = [min(joined) if c in joined else c for c in want]
+    assert 1 < len(set(want)) < len(rows)
+    for size in (near_duplicates.BUCKET_BLOCK_BYTES, 100_000):  # one block for each bucket, and several
+        monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK_BYTES", size)
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+        assert [got[k] for k in range(len(rows))] == want
+
+
 def test_bpe_equals_tiktoken_and_gives_back_every_text(spark, odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     rng = random.Random(5)
