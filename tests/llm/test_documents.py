@@ -116,6 +116,22 @@ def test_reworded_benchmark_questions_are_found(spark, odd_documents):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_at_any_place_of_a_long_text(spark):
+    items = spark.createDataFrame([(1, "why do cats always land on their feet"), (2, "who painted the ceiling")], "item_id long, text string")
+    texts = [" ".join(prose(1, 100 + k) + [".", question] + prose(2, 50)) for question in ("Why do cats always land on their feet?", "Who painted the ceiling?") for k in range(4)]
+    found = decontamination.contaminated(frame(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, 1 + k // 4) for k in range(8)]
+
+
+def test_a_question_is_found_beside_its_variants(spark):
+    question = "A shop sells 12 pens for 30 coins and 45 books for 70 coins, so what do 12 pens and 45 books cost?"
+    numbers = "Sort 4 8 15 16 23 42 7 99 31 64 12 5"
+    items = spark.createDataFrame([(1, question), (2, numbers)], "item_id long, text string")
+    variant = "A shop sells 11 pens for 20 coins and 13 books for 90 coins, so what do we pay?"
+    docs = frame(spark, [f"{variant} {question}", f"{question} {variant}", f"Please: {numbers}"])
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()) == [(0, 1), (1, 1), (2, 2)]
+
+
 def test_personal_data_is_located_like_plain_patterns_do(spark, odd_documents):
     # Addresses and numbers here are invented; 4111 1111 1111 1111 is the usual test card.
     parts = ["a", "b@", "x.y", ".", "22", "4111 1111 1111 1111", " ", "-", "+1 ", "(555) 1234567", "10.0.0.1", "300.1.1.1", "_", "é😀", "a@b.c", "", "\n"]
