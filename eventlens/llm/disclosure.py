@@ -1,12 +1,14 @@
 """Removal of personal data and of the terms that give it away, with DataFrame functions only.
 
 Patterns find e-mail and network addresses, payment cards and phone numbers. These are the protected
-entities. Terms that stand near them are then weighed by information content: how many bits a term
+entities. Terms of the same documents are then weighed by information content: how many bits a term
 tells about one entity, from the number of documents that hold the term, those that hold the entity,
-and those that hold both close together. A term that names an entity at least half of the time and
-in several different surroundings discloses it, and is removed beside that entity.
+and those that hold both. A term discloses an entity when it comes with it at least half of the time
+and tells most of the bits that the entity itself has. It is removed wherever it stands, in any
+document and in upper or lower case.
 
-Copies of one text share their surroundings, so they count as one piece of evidence. Positions are
+Thin evidence weighs less: n different surroundings count n / (n + 1) of the bits. Copies of one text
+share their surroundings, so they count as one piece of evidence. Positions are
 code points from 0, ends exclusive. A null text counts as empty. Nothing is found in an empty text.
 """
 
@@ -18,21 +20,22 @@ from pyspark.sql import functions as F
 from eventlens.llm.text import stored
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Characters on either side of an entity that are searched for disclosing terms.
-NEAR = 60
-LEAST_BITS = 8.0
+#: Part of an entity's own information content that a disclosing term tells. It is above one half, so
+#: that a single piece of evidence is never enough.
+LEAST_PART = 0.55
 LEAST_SHARE = 0.5
-LEAST_SURROUNDINGS = 3
 TERM_LETTERS = 4
+#: Disclosing terms that are sent to every task; more are joined by a shuffle.
+BROADCAST_TERMS = 200_000
 #: Stand for a single separator inside a card number and for a dot inside a domain name. With them
 #: every pattern is a plain repeated character class, which never recurses however long the text.
 GAP, DOT = "\ue000", "\ue001"
 _LOCAL = rf"A-Za-z0-9._%+{DOT}\-"
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str | Column) -> Column:
     """Matches of ``pattern`` as (start, stop, value), leftmost first, not overlapping."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    parts = F.arrays_zip(F.split(text, F.lit(pattern), -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     parts = F.filter(parts, lambda p: p["value"].isNotNull())
     none = F.array().cast("array<struct<start:int,stop:int,value:string>>")
 
@@ -90,40 +93,62 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), entities(F.col("text")).alias("entities"))
 
 
-def surroundings(docs: DataFrame) -> DataFrame:
-    """Terms near entities: (doc_id, entity, term, start, stop, around), around being the next words."""
-    text = F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" "))
-    rows = (docs.filter(F.col("text").rlike("[0-9@]")).select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("padded"), entities(F.col("text")).alias("e"))
-            .filter("size(e) > 0").select("doc_id", "padded", F.explode("e").alias("e")))
-    sides = F.array(*[F.struct(at.alias("at"), F.expr(f"substring(padded, {at_sql} + 1, {n_sql})").alias("near")) for at, at_sql, n_sql in (
-        (F.expr(f"greatest(e.start + 1 - {NEAR}, 0)"), f"greatest(e.start + 1 - {NEAR}, 0)", f"least({NEAR}, e.start + 1)"),
-        (F.expr("e.stop + 1"), "(e.stop + 1)", str(NEAR)))])
-    near = rows.select("doc_id", F.col("e.value").alias("entity"), F.explode(sides).alias("side"))
-    words = near.select("doc_id", "entity", F.col("side.at").alias("at"), F.explode(located(F.col("side.near"), rf"(?<=\s)\p{{L}}{{{TERM_LETTERS},40}}(?=\s)")).alias("w"), F.col("side.near").alias("near"))
-    return words.select("doc_id", "entity", F.col("w.value").alias("term"), (F.col("at") + F.col("w.start") - 1).alias("start"),
-                        (F.col("at") + F.col("w.stop") - 1).alias("stop"),
-                        F.regexp_extract(F.expr("substring(near, greatest(w.start - 20, 1), w.stop - w.start + 40)"), r"(\S*\s+\S+\s+\S*)", 1).alias("around"))
+def masked(text: Column, found: Column) -> Column:
+    """The text with spaces in place of its entities, so that all else keeps its position."""
+    def blank(done: Column, e: Column) -> Column:
+        kept = F.substr(text, done["at"] + 1, F.greatest(e["start"] - done["at"], F.lit(0)))
+        gap = F.repeat(F.lit(" "), e["stop"] - F.greatest(e["start"], done["at"]))
+        return F.struct(F.greatest(done["at"], e["stop"]).alias("at"), F.concat(done["out"], kept, gap).alias("out"))
 
+    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(
+        found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1))))
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
+
+def with_words(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the different ``found`` entities, and all ``words`` outside them in lower case."""
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), entities(F.col("text")).alias("e"))
+    return found.select("doc_id", F.array_distinct("e.value").alias("found"), F.split(F.lower(masked(F.col("text"), F.col("e"))), r"[^\p{L}]+").alias("words"))
+
+
+def _is_term(word: Column) -> Column:
+    return F.length(word).between(TERM_LETTERS, 40)
+
+
+def disclosing_terms(words: DataFrame) -> DataFrame:
     """(entity, term) pairs where the term gives the entity away, with the ``bits`` it tells."""
-    together = near.groupBy("entity", "term").agg(F.countDistinct("doc_id").alias("n_both"), F.countDistinct("around").alias("n_around")) \
-        .filter(F.col("n_around") >= LEAST_SURROUNDINGS)
-    words = docs.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("term")).filter(F.length("term") >= TERM_LETTERS)
-    holding = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    known = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_entity"))
-    total = docs.agg(F.count("*").alias("n_docs"))
+    holding = words.select(F.explode(F.array_distinct("words")).alias("term")).filter(_is_term(F.col("term"))).groupBy("term").agg(F.count("*").alias("n_term"))
+    beside = words.filter("size(found) > 0")
+    known = beside.select(F.explode("found").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    near = (beside.select("doc_id", "found", "words", F.posexplode("words").alias("at", "term")).filter(_is_term(F.col("term")))
+            .select("doc_id", "found", "term", F.xxhash64(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1)).alias("around"))
+            .groupBy("doc_id", "found", "term").agg(F.min("around").alias("around")))
+    together = (near.select(F.explode("found").alias("entity"), "term", "around").groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
+                .groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("n_around")))
+    total = words.agg(F.count("*").alias("n_docs"))
     rated = together.join(holding, "term").join(known, "entity").crossJoin(F.broadcast(total))
     bits = F.log2(F.col("n_both") * F.col("n_docs") / (F.col("n_term") * F.col("n_entity")))
-    return rated.withColumn("bits", bits).filter((F.col("bits") >= LEAST_BITS) & (F.col("n_both") / F.col("n_term") >= LEAST_SHARE)) \
-        .select("entity", "term", "bits")
+    enough = F.col("bits") * F.col("n_around") / (F.col("n_around") + 1) >= LEAST_PART * F.log2(F.col("n_docs") / F.col("n_entity"))
+    return (rated.withColumn("bits", bits).filter((F.col("bits") > 0) & enough & (F.col("n_both") / F.col("n_term") >= LEAST_SHARE))
+            .select("entity", "term", "bits"))
 
 
 def disclosures(docs: DataFrame) -> DataFrame:
-    """(doc_id, terms): places of disclosing terms, for documents that have any."""
-    near = stored(surroundings(docs))
-    return (near.join(disclosing_terms(docs, near), ["entity", "term"])
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("terms")))
+    """(doc_id, terms): the disclosing terms in each document that has any."""
+    words = with_words(docs)
+    terms = stored(disclosing_terms(words).select("term").distinct())
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
+    return (words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(terms, "term")
+            .groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+
+
+def all_spans(text: Column, found: Column, terms: Column) -> Column:
+    """(start, kind, stop) of the entities and of every place of the terms, in order."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
+    places = F.when(F.size(terms) > 0, located(masked(text, found), pattern)).otherwise(F.array().cast("array<struct<start:int,stop:int,value:string>>"))
+    return F.array_sort(F.concat(
+        F.transform(found, lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["stop"].alias("stop"))),
+        F.transform(places, lambda p: F.struct(p["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), p["stop"].alias("stop")))))
 
 
 def listed(spans: Column) -> Column:
@@ -134,14 +159,12 @@ def listed(spans: Column) -> Column:
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: counts by kind, ``base`` (entities) and ``spans`` (with disclosing terms)."""
-    found = with_entities(docs)
     terms = disclosures(docs).withColumnRenamed("doc_id", "_id")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), entities(F.col("text")).alias("entities"))
     base = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["stop"].alias("stop")))
-    added = F.transform(F.coalesce("terms", F.array().cast("array<struct<start:int,stop:int>>")),
-                        lambda t: F.struct(t["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), t["stop"].alias("stop")))
     counts = [F.size(F.filter("entities.kind", F.lit(k).eqNullSafe)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
-    return found.join(terms, found["doc_id"] == terms["_id"], "left").select(
-        "doc_id", *counts, base.alias("base"), F.array_sort(F.concat(base, added)).alias("spans"))
+    return found.join(terms, found["doc_id"].eqNullSafe(terms["_id"]), "left").select(
+        "doc_id", *counts, base.alias("base"), all_spans(F.col("text"), F.col("entities"), F.coalesce("terms", F.array().cast("array<string>"))).alias("spans"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -150,10 +173,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     ``n_chars`` follows the new text where the column exists.
     """
     terms = disclosures(docs).select(F.col("doc_id").alias("_id"), F.col("terms").alias("_terms"))
-    spans = F.array_sort(F.concat(
-        F.transform(entities(docs["text"]), lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["stop"].alias("stop"))),
-        F.transform(F.coalesce("_terms", F.array().cast("array<struct<start:int,stop:int>>")),
-                    lambda t: F.struct(t["start"].alias("start"), F.lit(len(KINDS)).alias("kind"), t["stop"].alias("stop")))))
+    spans = all_spans(docs["text"], entities(docs["text"]), F.coalesce("_terms", F.array().cast("array<string>")))
     tags = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS], F.lit(""))
 
     def replace(done: Column, s: Column) -> Column:
@@ -163,7 +183,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     new = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
                       lambda done: F.concat(done["out"], F.substr(docs["text"], done["at"] + 1)))
-    joined = docs.join(terms, docs["doc_id"] == terms["_id"], "left").withColumn("_spans", spans)
+    joined = docs.join(terms, docs["doc_id"].eqNullSafe(terms["_id"]), "left").withColumn("_spans", spans)
     text = F.when(F.size("_spans") > 0, new).otherwise(docs["text"])
     columns = [text.alias(c) if c == "text" else F.when(F.size("_spans") > 0, F.length(new)).otherwise(docs[c]).cast(docs.schema[c].dataType).alias(c)
                if c == "n_chars" else docs[c] for c in docs.columns]

@@ -162,6 +162,16 @@ def test_a_term_that_names_an_entity_is_disclosing(spark):
     assert all("quartermaster" not in r.text and "[EMAIL]" in r.text for r in disclosure.sanitise(docs).filter("doc_id < 4").collect())
 
 
+def test_a_disclosing_term_is_removed_everywhere(spark):
+    # Made-up messages in a small corpus: the name comes twice with the address, far from it or before a comma.
+    filler = [" ".join(prose(k, 30)) for k in range(40)]
+    texts = [f"{filler[0]} Quartermaster, {filler[1]} q.master@example.org {filler[2]} quartermaster: yes",
+             f"q.master@example.org {filler[3]} (Quartermaster) {filler[4]}", f"{filler[5]} quartermaster {filler[6]}", *filler[7:]]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(frame(spark, texts)).collect()}
+    assert not any("quartermaster" in text.lower() for text in clean.values())
+    assert all(clean[k] == texts[k] for k in range(3, len(texts)))
+
+
 def test_models_are_accurate_on_held_out_documents(spark, data_dir, odd_documents):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = line_quality.train(docs, labels, 1000)
