@@ -7,15 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, decontamination, disclosure, fingerprints, line_quality, near_duplicates, repeated_passages, toxicity
+from eventlens.llm import (
+    byte_bpe,
+    decontamination,
+    disclosure,
+    fingerprints,
+    lexical_search,
+    line_quality,
+    near_duplicates,
+    repeated_passages,
+    sentence_pieces,
+    token_alignment,
+    toxicity,
+)
 from eventlens.llm.text import held_out
 
-#: The rank file in the tokenizer folder that the environment variable TOKENIZER_DIR names.
+#: Files in the tokenizer folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,12 +41,31 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
 
 
+def _digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     encoded = byte_bpe.encode(table(spark, folder, "documents"), vocabulary_path())
-    decoded = byte_bpe.decode(encoded, vocabulary_path())
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _digests(byte_bpe.decode(encoded, vocabulary_path()))
+
+
+def pieces_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The same digests for the ids of a SentencePiece model."""
+    encoded = sentence_pieces.encode(table(spark, folder, "documents"), vocabulary_path(PIECES))
+    return _digests(sentence_pieces.decode(encoded, vocabulary_path(PIECES)))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best by their words."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokenizers_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document."""
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), vocabulary_path(ENGLISH_VOCABULARY), vocabulary_path(PIECES))
 
 
 def _scored(scores: DataFrame, threshold: float) -> DataFrame:
