@@ -34,7 +34,3 @@ def count_where(condition: Column) -> Column:
     """Rows where the condition holds; 0 on no rows."""
     return F.count_if(F.coalesce(condition, F.lit(False)))
 
-
-def sum_or_zero(c: Column | str) -> Column:
-    """Sum with NULL counted as 0; 0 on no rows."""
-    return F.coalesce(F.sum(F.coalesce(_c(c), F.lit(0))), F.lit(0))

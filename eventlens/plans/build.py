@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from eventlens.functions.channels import collect_rules
 from eventlens.operators import (analysis, approx, funnel, journeys, marts, models, orders,
@@ -21,6 +21,11 @@ from eventlens.sources import shards
 from eventlens.sources.tables import DEFAULT_NAMESPACE, materialize_table
 
 
+#: The large tables, and the date column by which a build can divide them.
+DATE_COLUMNS = {"stg_events": "event_date", "stg_item_events": "event_date", "mart_product_performance": "event_date",
+                "fct_sessions": "session_date", "mart_daily_performance": "session_date", "fct_orders": "order_date"}
+
+
 class Build:
     """Lazily derived tables over the export in ``source_dir`` for one reporting window."""
 
@@ -28,7 +33,7 @@ class Build:
                  start: dt.date | str = shards.DEFAULT_WINDOW[0],
                  end: dt.date | str = shards.DEFAULT_WINDOW[1], *, persist: bool = False,
                  namespace: str = DEFAULT_NAMESPACE, root: str | None = None,
-                 events_table: str = "site_events") -> None:
+                 events_table: str = "site_events", by_date: bool = False) -> None:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.start = dt.date.fromisoformat(start) if isinstance(start, str) else start
@@ -37,7 +42,9 @@ class Build:
         self.namespace = namespace
         self.root = root
         self.events_table = events_table
+        self.by_date = by_date
         self.written: list[str] = []
+        self.rows: dict[str, Observation] = {}
 
     # -- inputs ------------------------------------------------------------------------------
     def source_path(self, name: str) -> str:
@@ -67,7 +74,10 @@ class Build:
         """``make()``, written to the warehouse first when this build persists its tables."""
         df = make()
         if self.persist:
-            df = materialize_table(df, name, self.namespace, self.root)
+            column = DATE_COLUMNS.get(name) if self.by_date else None
+            if column:  # counted as they are written, to be compared with what can be read by date
+                self.rows[name] = Observation()
+            df = materialize_table(df, name, self.namespace, self.root, [column] if column else None, self.rows.get(name))
             self.written.append(name)
         return df
 

@@ -1,7 +1,7 @@
 """The nightly rebuild and the extract publication.
 
-The rebuild writes every table into a fresh run folder, runs the checks on those staged tables,
-and only when no blocking check fails copies the staged tables over the published ones. A failed
+The rebuild writes every table once, into a fresh run folder and the large ones divided by date. It
+runs the checks on them, and only when none blocks makes that folder the published one. A failed
 gate therefore publishes nothing, and a rerun after a stop starts from a new run folder.
 """
 
@@ -10,14 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import analysis, extracts, marts, products, quality, statistics
-from eventlens.plans.build import Build
+from eventlens.plans.build import DATE_COLUMNS, Build
 from eventlens.sources import shards
-from eventlens.sources.tables import DEFAULT_NAMESPACE, materialize_table, read_table, table_path
+from eventlens.sources.publications import Published, adopt, newest_complete, read_published, run_name
+from eventlens.sources.tables import DEFAULT_NAMESPACE, materialize_table, table_path
 
 # The tables a nightly build publishes, in build order.
 NIGHTLY_TABLES = ("stg_events", "stg_item_events", "fct_sessions", "fct_orders",
@@ -33,23 +36,54 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+class RowsLost(RuntimeError):
+    """A table divided by date does not hold the rows of the undivided one."""
+
+
+def publication_base(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> str:
+    return table_path(spark, "published", namespace, root)
+
+
+def _publish(spark: SparkSession, source_dir: str, names: Iterable[str], start: dt.date, end: dt.date, namespace: str, root: str | None,
+             check: Callable[[Build], object] = lambda build: None) -> DataFrame:
+    """Build tables into a folder of their own, check them, and put them in force together.
+
+    Returns the rows of each table and date as they are read back. When a check fails, the new folder
+    goes and the earlier tables stay in force.
+    """
+    base = publication_base(spark, namespace, root)
+    run = run_name()
+    b = Build(spark, source_dir, start, end, persist=True, namespace=f"{namespace}/published/{run}", root=root, by_date=True)
+    try:
+        tables = {name: getattr(b, name) for name in names}
+        check(b)
+        by_date = [tables[name].groupBy(F.col(column).alias("partition_date")).agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("table_name"), "partition_date", "rows") for name, column in DATE_COLUMNS.items() if name in tables]
+        counts = materialize_table(reduce(DataFrame.union, by_date), "rows_by_date", b.namespace, root)
+        found = {r.table_name: r.n for r in counts.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
+        for name, rows in b.rows.items():
+            if found.get(name, 0) != rows.get["rows"]:
+                raise RowsLost(f"{name}: {rows.get['rows']} rows made, {found.get(name, 0)} found by date")
+        adopt(spark, base, {name: Published(f"{base}/{run}/{name}", df.schema) for name, df in tables.items()})
+    except BaseException:
+        _remove_own_folder(spark, f"{base}/{run}")
+        raise
+    return counts
+
+
+def publish_partitioned_tables(spark: SparkSession, source_dir: str, start: dt.date = shards.DEFAULT_WINDOW[0], end: dt.date = shards.DEFAULT_WINDOW[1],
+                               namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
+    """Publish the large tables divided by date; return the rows of each table and date."""
+    return _publish(spark, source_dir, DATE_COLUMNS, start, end, namespace, root)
+
+
 def nightly_full_build(spark: SparkSession, source_dir: str,
                        start: dt.date = shards.DEFAULT_WINDOW[0],
                        end: dt.date = shards.DEFAULT_WINDOW[1],
                        namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
     """Rebuild staging, facts, marts, comparisons and checks; gate; publish; return the audit."""
-    run_namespace = f"_staging/{namespace}-run-{uuid.uuid4().hex[:12]}"
-    staged = Build(spark, source_dir, start, end, persist=True, namespace=run_namespace,
-                   root=root)
-    try:
-        for name in NIGHTLY_TABLES:
-            getattr(staged, name)
-        quality.publish_gate(staged.dq_results)
-        for name in NIGHTLY_TABLES:
-            materialize_table(read_table(spark, name, run_namespace, root), name, namespace, root)
-    finally:
-        _remove_own_folder(spark, table_path(spark, "", run_namespace, root).rstrip("/"))
-    return quality.audit_order(read_table(spark, "dq_results", namespace, root))
+    _publish(spark, source_dir, NIGHTLY_TABLES, start, end, namespace, root, lambda b: quality.publish_gate(b.dq_results))
+    return quality.audit_order(read_published(spark, publication_base(spark, namespace, root), "dq_results"))
 
 
 # Summary extracts: logical file name -> producing job.
@@ -97,11 +131,8 @@ def extract_folder(spark: SparkSession, source_dir: str, namespace: str = DEFAUL
 def latest_publication(spark: SparkSession, base: str) -> str | None:
     """The newest complete run folder under ``base``. The manifest is written last, so a run that
     has one is complete; runs at the same time never touch each other's files."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-        f"{base}/run-*/{extracts.MANIFEST_NAME}/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    runs = [f.getPath().getParent().getParent().toString() for f in found or []]
-    return max(runs, default=None)
+    newest = newest_complete(spark, f"{base}/run-*/{extracts.MANIFEST_NAME}")
+    return newest and newest.rpartition("/")[0]
 
 
 def summary_frames(b: Build) -> dict[str, DataFrame]:
@@ -132,8 +163,7 @@ def publish_extracts(spark: SparkSession, source_dir: str, folder: str | None =
     run_namespace = f"_staging/{namespace}-extracts-{uuid.uuid4().hex[:12]}"
     b = Build(spark, source_dir, persist=True, namespace=run_namespace, root=root)
     if folder is None:
-        run = f"run-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        folder = f"{extract_folder(spark, source_dir, namespace, root)}/{run}"
+        folder = f"{extract_folder(spark, source_dir, namespace, root)}/{run_name()}"
     try:
         quality.publish_gate(b.dq_results)
         for name, df in summary_frames(b).items():

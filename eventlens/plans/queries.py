@@ -6,11 +6,12 @@ DataFrame over the written files; report jobs return their result lazily.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import behaviour, quality
+from eventlens.operators import alerts, audiences, behaviour, quality, recommendations
 from eventlens.operators import extracts
 from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
@@ -471,3 +472,37 @@ def second_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_revenue_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly revenue changes split into traffic, order rate and order value."""
     return behaviour.weekly_revenue_drivers(_build(spark, source_dir).fct_sessions)
+
+
+# -- alerts, audiences and recommendations -----------------------------------------------------
+def daily_metric_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which traffic, funnel events or revenue break from the weeks before."""
+    b = _build(spark, source_dir)
+    return alerts.daily_metric_alerts(b.stg_events, b.fct_sessions, b.fct_orders, b.start, b.end)
+
+
+def distinct_users_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct browsers for any range of dates, from one stored summary a date."""
+    b = _build(spark, source_dir)
+    path = f"{_state_root(spark, source_dir, 'daily_users')}/users"
+    audiences.store_daily_users(b.fct_sessions, path)
+    return audiences.distinct_users_any_range(spark.read.parquet(path), b.start, b.end)
+
+
+def kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard figures at every combination of month, channel, device, country and user type."""
+    return audiences.kpi_cube(_build(spark, source_dir).fct_sessions)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every browser. Table recommendation_quality tells how often later purchases are among
+    them, and among plain bestsellers, when the last three weeks are held out."""
+    b = _build(spark, source_dir)
+    interest = b.write("product_interest", recommendations.product_interest(b.stg_item_events))
+    b.write("recommendation_quality", recommendations.recommendation_quality(interest, b.end - dt.timedelta(days=20)))
+    return recommendations.product_recommendations(interest)
+
+
+def publish_partitioned_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the large tables divided by date, and count the rows of each."""
+    return pipeline.publish_partitioned_tables(spark, source_dir)

@@ -8,11 +8,8 @@ files instead of recomputing their inputs, so a lost executor costs one stage, n
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.eventlens.warehouse"
@@ -38,29 +35,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE,
-                      root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+                      root: str | None = None, partition_by: list[str] | None = None,
+                      counted: Observation | None = None) -> DataFrame:
     """Replace table ``name`` with ``df`` and return a DataFrame over the written files.
 
     The namespace folder is created when absent. ``mode("overwrite")`` replaces the table whole,
-    so a rerun after a stop leaves the same table.
+    so a rerun after a stop leaves the same table. A table divided by ``partition_by`` is first
+    gathered by those columns, so that a date has few files however many tasks made its rows; Spark
+    splits the dates that hold too many. ``counted`` learns how many ``rows`` are written.
     """
     spark = df.sparkSession
     path = table_path(spark, name, namespace, root)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
-def read_table(spark: SparkSession, name: str, namespace: str = DEFAULT_NAMESPACE,
-               root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_path(spark, name, namespace, root))
-
-
-def fresh_run_dir(base: str) -> str:
-    """A new, unique folder name under ``base`` for one run's staged output."""
-    return os.path.join(base.rstrip("/"), f"run-{uuid.uuid4().hex[:12]}")
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if counted is not None:
+        out = out.observe(counted, F.count(F.lit(1)).alias("rows"))
+    out.write.mode("overwrite").partitionBy(*partition_by or []).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
