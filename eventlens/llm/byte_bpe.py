@@ -15,6 +15,7 @@ import heapq
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from eventlens.llm.text import BYTE_BASE, BYTE_VALUE, blocks, mix, range_hashes,
 #: Contractions; letters, digits or other signs with a space before them; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens that a task remembers; it then starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 def hash_pieces(pieces: list[bytes]) -> np.ndarray:
@@ -114,16 +115,16 @@ class Encoder:
         self.ranks = read_ranks(lines)
         tokens = list(self.ranks)
         self.whole = PerfectHash(tokens)
-        self.ids = np.array([self.ranks[t] for t in tokens])
+        self.ids = [self.ranks[t] for t in tokens]
         self.single = [self.ranks[bytes([b])] for b in range(256)]
         #: The token that two adjacent tokens make, which is also the rank of their merge.
         self.merged = {self.ranks[t[:k]] << 20 | self.ranks[t[k:]]: rank for t, rank in self.ranks.items()
                        for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks}
         self.first = [self.ranks.get(bytes([a, b])) for a in range(256) for b in range(256)]
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # packed ids: a third of the memory of tuples
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Tokens of a pre-token: the adjacent pair of lowest rank merges first, the leftmost of equals."""
         first, merged = self.first, self.merged.get
         push, pop = heapq.heappush, heapq.heappop
@@ -155,17 +156,19 @@ class Encoder:
                     push(heap, x)
                 else:
                     due[k] = -1
-        return tuple([t for t in token if t >= 0])
+        return [t for t in token if t >= 0]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text, four bytes an id."""
         split = [self.split(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [t for t in set(chain.from_iterable(split)) if t not in self.known]
         pieces = [t.encode() for t in new]
         for text, piece, found in zip(new, pieces, self.whole.find(pieces).tolist(), strict=True):
-            self.known[text] = (int(self.ids[found]),) if found >= 0 else self.merge(piece)
-        return [list(chain.from_iterable(map(self.known.__getitem__, x))) for x in split]
+            ids = (self.ids[found],) if found >= 0 else self.merge(piece)
+            self.known[text] = pack(f"<{len(ids)}i", *ids)
+        return [b"".join(map(self.known.__getitem__, x)) for x in split]
 
 
 @cache
@@ -189,8 +192,8 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         bpe = _load(Encoder, name)
         for batch in blocks(batches):
             ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(offsets[-1]))
+            offsets = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
+            flat = np.frombuffer(b"".join(ids), dtype=np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "ids"])
 
     return small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")

@@ -8,7 +8,8 @@ and tells most of the bits that the entity itself has. It is removed wherever it
 document and in upper or lower case.
 
 Thin evidence weighs less: n different surroundings count n / (n + 1) of the bits. Copies of one text
-share their surroundings, so they count as one piece of evidence. Positions are
+share their surroundings, so they count as one piece of evidence. A term that is part of the entity
+itself, such as a name in an address, counts as one more. Positions are
 code points from 0, ends exclusive. A null text counts as empty. Nothing is found in an empty text.
 """
 
@@ -25,8 +26,8 @@ KINDS = ["email", "ip", "card", "phone"]
 LEAST_PART = 0.55
 LEAST_SHARE = 0.5
 TERM_LETTERS = 4
-#: Disclosing terms that are sent to every task; more are joined by a shuffle.
-BROADCAST_TERMS = 200_000
+#: Disclosing terms that every row is compared with where it stands; more are joined by a shuffle.
+TERMS_IN_PLACE = 2_000
 #: Stand for a single separator inside a card number and for a dot inside a domain name. With them
 #: every pattern is a plain repeated character class, which never recurses however long the text.
 GAP, DOT = "\ue000", "\ue001"
@@ -127,19 +128,27 @@ def disclosing_terms(words: DataFrame) -> DataFrame:
     total = words.agg(F.count("*").alias("n_docs"))
     rated = together.join(holding, "term").join(known, "entity").crossJoin(F.broadcast(total))
     bits = F.log2(F.col("n_both") * F.col("n_docs") / (F.col("n_term") * F.col("n_entity")))
-    enough = F.col("bits") * F.col("n_around") / (F.col("n_around") + 1) >= LEAST_PART * F.log2(F.col("n_docs") / F.col("n_entity"))
+    evidence = F.col("n_around") + F.lower("entity").contains(F.col("term")).cast("int")
+    enough = F.col("bits") * evidence / (evidence + 1) >= LEAST_PART * F.log2(F.col("n_docs") / F.col("n_entity"))
     return (rated.withColumn("bits", bits).filter((F.col("bits") > 0) & enough & (F.col("n_both") / F.col("n_term") >= LEAST_SHARE))
             .select("entity", "term", "bits"))
 
 
-def disclosures(docs: DataFrame) -> DataFrame:
-    """(doc_id, terms): the disclosing terms in each document that has any."""
+def with_disclosing_terms(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` with the disclosing terms that each text holds, in an array ``column``.
+
+    There are few such terms as a rule, and then the texts stay where they are.
+    """
     words = with_words(docs)
     terms = stored(disclosing_terms(words).select("term").distinct())
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    return (words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(terms, "term")
-            .groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
+    none = F.array().cast("array<string>")
+    if terms.count() <= TERMS_IN_PLACE:
+        every = F.broadcast(terms.agg(F.collect_list("term").alias("_every")))  # one row
+        own = F.array_distinct(F.split(F.lower(masked(F.coalesce("text", F.lit("")), entities(F.col("text")))), r"[^\p{L}]+"))
+        return docs.crossJoin(every).withColumn(column, F.when(F.size("_every") > 0, F.array_intersect(own, "_every")).otherwise(none)).drop("_every")
+    held = (words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(terms, "term")
+            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("term").alias("_held")))
+    return docs.join(held, docs["doc_id"].eqNullSafe(held["_id"]), "left").withColumn(column, F.coalesce("_held", none)).drop("_id", "_held")
 
 
 def all_spans(text: Column, found: Column, terms: Column) -> Column:
@@ -159,12 +168,11 @@ def listed(spans: Column) -> Column:
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: counts by kind, ``base`` (entities) and ``spans`` (with disclosing terms)."""
-    terms = disclosures(docs).withColumnRenamed("doc_id", "_id")
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), entities(F.col("text")).alias("entities"))
+    found = with_disclosing_terms(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "terms").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), entities(F.col("text")).alias("entities"), "terms")
     base = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["stop"].alias("stop")))
     counts = [F.size(F.filter("entities.kind", F.lit(k).eqNullSafe)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
-    return found.join(terms, found["doc_id"].eqNullSafe(terms["_id"]), "left").select(
-        "doc_id", *counts, base.alias("base"), all_spans(F.col("text"), F.col("entities"), F.coalesce("terms", F.array().cast("array<string>"))).alias("spans"))
+    return found.select("doc_id", *counts, base.alias("base"), all_spans(F.col("text"), F.col("entities"), F.col("terms")).alias("spans"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -172,19 +180,17 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` follows the new text where the column exists.
     """
-    terms = disclosures(docs).select(F.col("doc_id").alias("_id"), F.col("terms").alias("_terms"))
-    spans = all_spans(docs["text"], entities(docs["text"]), F.coalesce("_terms", F.array().cast("array<string>")))
     tags = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS], F.lit(""))
 
     def replace(done: Column, s: Column) -> Column:
-        kept = F.substr(docs["text"], done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        kept = F.substr("text", done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         tag = F.when(s["start"] >= done["at"], F.get(tags, s["kind"])).otherwise("")
         return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["out"], kept, tag).alias("out"))
 
     new = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
-                      lambda done: F.concat(done["out"], F.substr(docs["text"], done["at"] + 1)))
-    joined = docs.join(terms, docs["doc_id"].eqNullSafe(terms["_id"]), "left").withColumn("_spans", spans)
-    text = F.when(F.size("_spans") > 0, new).otherwise(docs["text"])
-    columns = [text.alias(c) if c == "text" else F.when(F.size("_spans") > 0, F.length(new)).otherwise(docs[c]).cast(docs.schema[c].dataType).alias(c)
-               if c == "n_chars" else docs[c] for c in docs.columns]
-    return joined.select(*columns)
+                      lambda done: F.concat(done["out"], F.substr("text", done["at"] + 1)))
+    marked = with_disclosing_terms(docs, "_terms").withColumn("_spans", all_spans(F.col("text"), entities(F.col("text")), F.col("_terms")))
+    changed = {"text": F.when(F.size("_spans") > 0, new).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.size("_spans") > 0, F.length(new)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return marked.select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])

@@ -200,10 +200,11 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: LineModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
-    columns = docs.schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            yield batch.filter(pa.array(model.score(model.raw_quality(*line_measures(batch.column("text")))) >= threshold))
-
-    return small_batches(docs).mapInArrow(run, columns)
+    @F.arrow_udf("double")
+    def quality(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            parts = blocks([pa.RecordBatch.from_arrays([column], ["text"])])
+            scores = [model.score(model.raw_quality(*line_measures(part.column("text")))) for part in parts]
+            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
+
+    return small_batches(docs).filter(quality("text") >= threshold)

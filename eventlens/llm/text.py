@@ -20,8 +20,9 @@ from eventlens.sources.tables import ensure_checkpoint_dir
 
 #: Bytes of text handled at once inside a task; a longer document is a block of its own.
 BLOCK_BYTES = 1 << 19
-#: Rows that Spark hands to a Python worker at once; whole texts make wide rows.
+#: Rows, and bytes, that Spark hands to a Python worker at once; whole texts make wide rows.
 BATCH_ROWS = 500
+BATCH_BYTES = 4 << 20
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -42,8 +43,9 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def small_batches(df: DataFrame) -> DataFrame:
-    """``df``, after telling its session to pass rows with whole texts in small Arrow batches."""
+    """``df``, after telling its session, for good, to pass rows with whole texts in small Arrow batches."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df
 
 
@@ -131,7 +133,10 @@ def split_words(texts: pa.Array) -> Words:
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices that hold about ``limit`` bytes of text or a single document."""
+    """The same rows in slices that hold about ``limit`` bytes of text or a single document.
+
+    Afterwards the memory of the batches goes back to the system, as workers live on between tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -142,6 +147,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 def grams(words: Words, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
