@@ -17,6 +17,7 @@ from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
 from eventlens.sources.tables import read_parquet_if_any, table_path
 from eventlens.streaming import jobs as streaming
+from eventlens.streaming import live
 
 
 def _build(spark: SparkSession, source_dir: str) -> Build:
@@ -506,3 +507,16 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_partitioned_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the large tables divided by date, and count the rows of each."""
     return pipeline.publish_partitioned_tables(spark, source_dir)
+
+
+# -- live reports ----------------------------------------------------------------------------
+def live_abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carts left without a purchase, reported once the visit is over."""
+    root = _state_root(spark, source_dir, "live_carts")
+    return live.live_abandoned_carts(spark, _stream_source(source_dir), root, _checkpoint(spark, source_dir, "live_carts"))
+
+
+def live_view_purchase_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases with the product views of the day before, as they arrive."""
+    root = _state_root(spark, source_dir, "live_matches")
+    return live.live_view_purchase_matches(spark, _stream_source(source_dir), root, _checkpoint(spark, source_dir, "live_matches"))

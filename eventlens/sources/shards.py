@@ -52,3 +52,8 @@ def read_funnel_steps(spark: SparkSession, path: str) -> DataFrame:
 
 def read_comparison_pairs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMPARISON_PAIRS).parquet(path)
+
+
+def no_events(spark: SparkSession) -> DataFrame:
+    """An export without rows."""
+    return spark.createDataFrame([], RAW_EVENT)

@@ -46,7 +46,7 @@ def staged_stream(spark: SparkSession, source: str,
     return staging.stg_events(raw)
 
 
-def _drain(query: StreamingQuery) -> None:
+def drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -58,7 +58,7 @@ def stream_stage_events(spark: SparkSession, source: str, sink: str, checkpoint:
     q = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .writeStream.format("parquet").option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start(sink)
-    _drain(q)
+    drain(q)
     return spark.read.parquet(sink).select(*STAGED_STREAM_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def stream_session_rollup(spark: SparkSession, source: str, store_root: str, che
     q = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
-    _drain(q)
+    drain(q)
     return read_sessions(spark, store)
 
 
@@ -91,7 +91,7 @@ def stream_order_dedup(spark: SparkSession, source: str, store_root: str, checkp
     q = staged.where((F.col("event_name") == "purchase") & F.col("session_key").isNotNull()) \
         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
-    _drain(q)
+    drain(q)
     return read_orders(spark, store)
 
 
@@ -148,7 +148,7 @@ def stream_daily_kpis(spark: SparkSession, source: str, root: str, checkpoint: s
     q = staged_stream(spark, source, max_files_per_trigger=max_files_per_trigger) \
         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
-    _drain(q)
+    drain(q)
     return spark.read.parquet(f"{root}/daily_kpis").select(*DAILY_KPI_COLUMNS)
 
 
@@ -172,5 +172,5 @@ def stream_hourly_event_counts(spark: SparkSession, source: str, table: str, che
         .agg(F.count(F.lit(1)).alias("events"))
     q = counts.writeStream.outputMode("update").foreachBatch(upsert) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _drain(q)
+    drain(q)
     return spark.read.parquet(table).select("hour_start", "event_name", "events")
