@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import analysis, extracts, marts, products, quality, statistics
+from eventlens.operators import analysis, changes, extracts, marts, products, quality, statistics
 from eventlens.plans.build import DATE_COLUMNS, Build
 from eventlens.sources import shards
 from eventlens.sources.publications import Published, adopt, newest_complete, read_published, run_name
@@ -44,7 +44,7 @@ def publication_base(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE, ro
     return table_path(spark, "published", namespace, root)
 
 
-def _publish(spark: SparkSession, source_dir: str, names: Iterable[str], start: dt.date, end: dt.date, namespace: str, root: str | None,
+def publish(spark: SparkSession, source_dir: str, names: Iterable[str], start: dt.date, end: dt.date, namespace: str, root: str | None,
              check: Callable[[Build], object] = lambda build: None) -> DataFrame:
     """Build tables into a folder of their own, check them, and put them in force together.
 
@@ -61,9 +61,10 @@ def _publish(spark: SparkSession, source_dir: str, names: Iterable[str], start:
                    .select(F.lit(name).alias("table_name"), "partition_date", "rows") for name, column in DATE_COLUMNS.items() if name in tables]
         counts = materialize_table(reduce(DataFrame.union, by_date), "rows_by_date", b.namespace, root)
         found = {r.table_name: r.n for r in counts.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
-        for name, rows in b.rows.items():
-            if found.get(name, 0) != rows.get["rows"]:
-                raise RowsLost(f"{name}: {rows.get['rows']} rows made, {found.get(name, 0)} found by date")
+        for name in tables.keys() & DATE_COLUMNS.keys():
+            made = b.rows[name].get["rows"]
+            if found.get(name, 0) != made:
+                raise RowsLost(f"{name}: {made} rows made, {found.get(name, 0)} found by date")
         adopt(spark, base, {name: Published(f"{base}/{run}/{name}", df.schema) for name, df in tables.items()})
     except BaseException:
         _remove_own_folder(spark, f"{base}/{run}")
@@ -74,7 +75,28 @@ def _publish(spark: SparkSession, source_dir: str, names: Iterable[str], start:
 def publish_partitioned_tables(spark: SparkSession, source_dir: str, start: dt.date = shards.DEFAULT_WINDOW[0], end: dt.date = shards.DEFAULT_WINDOW[1],
                                namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
     """Publish the large tables divided by date; return the rows of each table and date."""
-    return _publish(spark, source_dir, DATE_COLUMNS, start, end, namespace, root)
+    return publish(spark, source_dir, DATE_COLUMNS, start, end, namespace, root)
+
+
+#: Date and key of the facts that two publications are compared by.
+COMPARED_TABLES = {"fct_sessions": ("session_date", "session_key"), "fct_orders": ("order_date", "order_key")}
+
+
+def publication_diff(spark: SparkSession, earlier_base: str, later_base: str, namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
+    """What changed per table and date between the facts published under two folders.
+
+    Only dates whose content differs are compared row by row; those rows become table publication_changes.
+    """
+    counts, rows = [], []
+    for name, (date, key) in COMPARED_TABLES.items():
+        earlier, later = (read_published(spark, base, name) for base in (earlier_base, later_base))
+        dates = materialize_table(changes.differing_dates(earlier, later, date), f"changed_dates_{name}", namespace, root)
+        changed = changes.row_changes(earlier, later, dates.where("differs").select("partition_date"), date, key)
+        rows.append(changed.select(F.lit(name).alias("table_name"), "*"))
+        counts.append(dates)
+    found = materialize_table(reduce(DataFrame.union, rows), "publication_changes", namespace, root)
+    return reduce(DataFrame.union, [changes.change_counts(d, found.where(F.col("table_name") == name)).select(F.lit(name).alias("table_name"), "*")
+                                    for name, d in zip(COMPARED_TABLES, counts, strict=True)])
 
 
 def nightly_full_build(spark: SparkSession, source_dir: str,
@@ -82,7 +104,7 @@ def nightly_full_build(spark: SparkSession, source_dir: str,
                        end: dt.date = shards.DEFAULT_WINDOW[1],
                        namespace: str = DEFAULT_NAMESPACE, root: str | None = None) -> DataFrame:
     """Rebuild staging, facts, marts, comparisons and checks; gate; publish; return the audit."""
-    _publish(spark, source_dir, NIGHTLY_TABLES, start, end, namespace, root, lambda b: quality.publish_gate(b.dq_results))
+    publish(spark, source_dir, NIGHTLY_TABLES, start, end, namespace, root, lambda b: quality.publish_gate(b.dq_results))
     return quality.audit_order(read_published(spark, publication_base(spark, namespace, root), "dq_results"))
 
 
