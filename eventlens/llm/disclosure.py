@@ -134,17 +134,18 @@ def disclosing_terms(words: DataFrame) -> DataFrame:
             .select("entity", "term", "bits"))
 
 
-def with_disclosing_terms(docs: DataFrame, column: str) -> DataFrame:
-    """``docs`` with the disclosing terms that each text holds, in an array ``column``.
+def with_disclosing_terms(docs: DataFrame, found: str, column: str) -> DataFrame:
+    """``docs`` with the disclosing terms that each text holds outside its entities, in an array ``column``.
 
-    There are few such terms as a rule, and then the texts stay where they are.
+    The entities stand in the column ``found``. There are few disclosing terms as a rule, and then the
+    texts stay where they are.
     """
     words = with_words(docs)
     terms = stored(disclosing_terms(words).select("term").distinct())
     none = F.array().cast("array<string>")
     if terms.count() <= TERMS_IN_PLACE:
         every = F.broadcast(terms.agg(F.collect_list("term").alias("_every")))  # one row
-        own = F.array_distinct(F.split(F.lower(masked(F.coalesce("text", F.lit("")), entities(F.col("text")))), r"[^\p{L}]+"))
+        own = F.array_distinct(F.split(F.lower(masked(F.coalesce("text", F.lit("")), F.col(found))), r"[^\p{L}]+"))
         return docs.crossJoin(every).withColumn(column, F.when(F.size("_every") > 0, F.array_intersect(own, "_every")).otherwise(none)).drop("_every")
     held = (words.select("doc_id", F.explode(F.array_distinct("words")).alias("term")).join(terms, "term")
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("term").alias("_held")))
@@ -168,8 +169,8 @@ def listed(spans: Column) -> Column:
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: counts by kind, ``base`` (entities) and ``spans`` (with disclosing terms)."""
-    found = with_disclosing_terms(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "terms").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), entities(F.col("text")).alias("entities"), "terms")
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), entities(F.col("text")).alias("entities"))
+    found = with_disclosing_terms(found, "entities", "terms")
     base = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["kind"].alias("kind"), e["stop"].alias("stop")))
     counts = [F.size(F.filter("entities.kind", F.lit(k).eqNullSafe)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, base.alias("base"), all_spans(F.col("text"), F.col("entities"), F.col("terms")).alias("spans"))
@@ -189,7 +190,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     new = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace,
                       lambda done: F.concat(done["out"], F.substr("text", done["at"] + 1)))
-    marked = with_disclosing_terms(docs, "_terms").withColumn("_spans", all_spans(F.col("text"), entities(F.col("text")), F.col("_terms")))
+    marked = with_disclosing_terms(docs.withColumn("_entities", entities(F.col("text"))), "_entities", "_terms") \
+        .withColumn("_spans", all_spans(F.col("text"), F.col("_entities"), F.col("_terms")))
     changed = {"text": F.when(F.size("_spans") > 0, new).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.size("_spans") > 0, F.length(new)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
