@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import alerts, audiences, behaviour, quality, recommendations
+from eventlens.operators import alerts, audiences, behaviour, intervals, paths, quality, recommendations
 from eventlens.operators import extracts
 from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
@@ -504,6 +504,20 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommendations.product_recommendations(interest)
 
 
+def frequent_page_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths of any length that many browsers take within a visit."""
+    return paths.frequent_page_paths(_build(spark, source_dir).stg_events)
+
+
+def channel_value_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """95% intervals of order value and revenue per session by channel. The few columns needed are written
+    first, as they are read several times."""
+    b = _build(spark, source_dir)
+    sessions = b.write("session_values", b.fct_sessions.select("acquisition_channel", "user_pseudo_id", "session_revenue_usd"))
+    orders = b.write("order_values", b.fct_orders.select("acquisition_channel", "user_pseudo_id", "order_revenue_usd"))
+    return intervals.channel_value_intervals(sessions, orders)
+
+
 def publish_partitioned_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the large tables divided by date, and count the rows of each."""
     return pipeline.publish_partitioned_tables(spark, source_dir)
