@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from eventlens.llm import tool_calls, url_filter
 
 
@@ -34,3 +36,36 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[2].message == '{"arguments":{"a":1,"q":"x"},"id":"b","name":"look","type":"call"}'
     assert json.loads(got[3].message)["name"] == "look"
     assert tool_calls.format_tool_calls(parts.limit(0), schema).count() == 0
+
+
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"type": ["integer", "null"]}, [1, 2.0, None], [True, 1.5, "1"]),
+    ({"enum": [1, [False]]}, [1, 1.0, [False]], [True, [0]]),
+    ({"type": "number", "minimum": 1, "exclusiveMaximum": 3}, [1, 2.9], [0, 3]),
+    ({"pattern": "^a", "maxLength": 2}, ["a", "ab", 7], ["b", "abc"]),
+    ({"items": {"type": "string"}, "minItems": 1}, [["x"]], [[], [1]]),
+    ({"properties": {"a": {"const": 1}}, "additionalProperties": {"type": "string"}}, [{"a": 1, "b": "x"}], [{"a": 2}, {"b": 1}]),
+    ({"anyOf": [{"type": "string"}, {"minimum": 5}], "not": {"const": "no"}}, ["yes", 6], ["no", 4]),
+    ({"oneOf": [{"minimum": 1}, {"minimum": 5}]}, [2], [0, 6]),
+])
+def test_schema_keywords(schema, good, bad):
+    assert all(tool_calls.fits(v, schema) for v in good) and not any(tool_calls.fits(v, schema) for v in bad)
+
+
+def test_odd_json_is_a_problem_and_not_a_failure(spark):
+    # Made-up argument texts that JSON parsers disagree on.
+    bodies = [r'{"q": "\ud800"}', "[" * 200_000, '{"q": ' * 50_000, '{"q": NaN}', '{"q": 1e999}', "", None, '{"q": 1}', '{"q": ' + "9" * 5000 + "}"]
+    parts = spark.createDataFrame([(1, k, "call", str(k), None, "look", b) for k, b in enumerate(bodies)],
+                                  "conv_id long, turn long, kind string, call_id string, after string, name string, body string")
+    got = {r.turn: r for r in tool_calls.format_tool_calls(parts, {"look": {}}).collect()}
+    assert [got[k].problem for k in range(len(bodies))] == ["not json"] * 7 + [None, "not json"]
+    assert all(json.loads(r.message)["arguments"] == (bodies[k] or "") for k, r in got.items() if r.problem)
+    with pytest.raises(ValueError, match="multipleOf"):
+        tool_calls.format_tool_calls(parts, {"look": {"properties": {"q": {"multipleOf": 2}}}})
+
+
+def test_results_come_before_the_calls_that_build_on_them(spark):
+    rows = [(1, 1, "call", "a", None), (1, 2, "call", "b", "a"), (1, 3, "call", "c", "b"), (1, 4, "result", "b", None), (1, 5, "result", "a", None), (1, 6, "result", "c", None)]
+    parts = spark.createDataFrame([(*r, "look", "{}") for r in rows], "conv_id long, turn long, kind string, call_id string, after string, name string, body string")
+    got = tool_calls.format_tool_calls(parts, {"look": {}}).orderBy("position", "depth", "step", "turn").collect()
+    assert [r.turn for r in got] == [1, 5, 2, 4, 3, 6]
