@@ -5,7 +5,9 @@ and without punctuation. Eight template words in a row make a window. A document
 benchmark item when it holds at least half of the item's windows and the slots agree: wherever the
 item repeats a value, the document repeats one too, so a question asked again with other numbers is
 caught, and a text that merely has the same shape is not. Where a document holds parts of an item
-several times, slots are compared for each place apart, and one place that agrees is enough.
+several times, slots are compared for each place apart, and one place that agrees is enough. A window
+of placeholders alone, as in a table of numbers, says nothing by its shape: there the values must be
+the same.
 
 A null or empty text has no windows. An item shorter than a window is one window of its own length.
 Repeated items and documents give repeated findings once. Rows without an id are left out.
@@ -47,16 +49,26 @@ def _kinds(words: Column) -> Column:
                   F.transform(words, lambda w: F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))).otherwise(words)
 
 
+def _evidence(words: Column, kinds: Column, at: Column, size: Column) -> Column:
+    """What a window is compared by: its kinds, or its values if it has no word."""
+    window = F.slice(kinds, at + 1, size)
+    wordless = F.get(kinds, at).startswith(MARK) & F.forall(window, lambda w: w.startswith(MARK))
+    return F.when(wordless, F.slice(words, at + 1, size)).otherwise(window)
+
+
 def _hashed(words: Column, sizes: list[Column]) -> Column:
     """Hashes of all windows of each size, in order; a text shorter than a size has none of it."""
-    def windows(kinds: Column) -> Column:
+    def windows(both: Column) -> Column:
+        words, kinds = both["words"], both["kinds"]
+
         def of_size(size: Column) -> Column:
             begins = F.when(F.size(kinds) >= size, F.sequence(F.lit(0), F.greatest(F.size(kinds) - size, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-            return F.transform(begins, lambda i: F.xxhash64(F.slice(kinds, i + 1, size)))
+            return F.transform(begins, lambda i: F.xxhash64(_evidence(words, kinds, i, size)))
         return F.concat(*map(of_size, sizes))
 
-    # The outer array binds the words to a name, so that they are computed once and not per window.
-    return F.get(F.transform(F.transform(F.array(words), _kinds), windows), F.lit(0))
+    # The outer arrays bind the words and kinds to names, so that they are computed once and not per window.
+    bound = F.transform(F.array(words), lambda w: F.struct(w.alias("words"), _kinds(w).alias("kinds")))
+    return F.get(F.transform(bound, windows), F.lit(0))
 
 
 def _words(text: str) -> Column:
