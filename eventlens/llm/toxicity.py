@@ -30,7 +30,7 @@ FEATURES = ["density", "different", "odds", "share", "you_near", "capitals", "ca
 #: Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu toi ton ta tes te vous votre vos tú usted ustedes ti tus".split())
 WORD = re.compile(r"[^\W\d_]+")
-MIXED = re.compile(r"[^\W\d_][\d@$*!][^\W\d_]")
+MIXED = re.compile(r"[\d@$*!](?<=[^\W\d_].)(?=[^\W\d_])")
 
 Lexicon = dict[str, tuple[float, float]]
 
@@ -69,7 +69,7 @@ def measure(text: str, lexicon: Lexicon, heads: frozenset[str]) -> tuple[float,
     capitals = len(text) - len(re.sub(r"[A-ZÀ-Þ]+", "", text))
     return (len(places) / len(words), float(len(found)), sum(o for o, _ in found.values()), max((s for _, s in found.values()), default=0.0),
             near / max(1, len(places)), capitals / size, (text.count("!") + text.count("?")) / size,
-            sum(map(text.count, ".,;:")) / size, len(MIXED.findall(text)) / len(words) if any(c in text for c in "@$*!0134") else 0.0, math.log1p(len(words)))
+            sum(map(text.count, ".,;:")) / size, len(MIXED.findall(text)) / len(words), math.log1p(len(words)))
 
 
 def with_features(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
