@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import blocks, grams, mix, small_batches, split_words, stored
+from eventlens.llm.text import blocks, grams, ids_repeat, mix, numbered, small_batches, split_words, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -259,9 +259,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     """One row per document: ``doc_id``, ``class_id`` (least doc_id of its class) and ``n_links``.
 
     ``n_links`` is a partial count: the different texts it was compared with and found similar to. Texts
-    known to be of one class are not compared again, and equal texts are not counted.
+    known to be of one class are not compared again, and equal texts are not counted. Repeated rows, and
+    rows with a null or repeated ``doc_id``, each give a row; a class without any id has the class null.
     """
     docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if ids_repeat(docs):
+        rows = _classed_rows(docs, threshold)
+        least = rows.groupBy("_class").agg(F.min("doc_id").alias("class_id"))
+        return rows.join(least, "_class").select("doc_id", "class_id", "n_links")
     idf = idf_table(docs)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,10 +290,24 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
         .select("doc_id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
+def _classed_rows(docs: DataFrame, threshold: float) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, its class ``_class`` (the least such number) and ``n_links``."""
+    rows = numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"), threshold)
+    return rows.join(stored(classes.select(F.col("doc_id").alias("_row"), F.col("class_id").alias("_class"), "n_links")), "_row")
+
+
 def keep_one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that are near-duplicates of one with a smaller id.
 
-    Rows with a null ``doc_id`` stay.
+    Rows with a null ``doc_id`` stay. Of a repeated row one stays, and different texts under one
+    ``doc_id`` are documents of their own.
     """
-    extra = near_duplicate_classes(docs, threshold).filter("class_id < doc_id").select(F.col("doc_id").alias("_extra"))
+    named = docs.filter("doc_id is not null")
+    if ids_repeat(named):
+        rows = numbered(docs)
+        texts = rows.filter("doc_id is not null").select("doc_id", "text", F.col("_row").alias("_at"))
+        first = _classed_rows(texts, threshold).groupBy("_class").agg(F.min(F.struct("doc_id", "_at"))["_at"].alias("_at"))
+        return rows.filter("doc_id is null").unionByName(rows.join(first, rows["_row"] == first["_at"], "left_semi")).select(docs.columns)
+    extra = near_duplicate_classes(named, threshold).filter("class_id < doc_id").select(F.col("doc_id").alias("_extra"))
     return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")

@@ -13,7 +13,8 @@ stand in sequence anywhere else, in the same document or another, is removed.
 3. Spark groups the representatives. Only windows whose representative occurs twice are compared,
    by a hash of all their words.
 
-A null text has no words. Rows with a null ``doc_id`` are counted as text of the corpus under that id.
+A null text has no words. Repeated rows, and rows with a null or repeated ``doc_id``, are documents of
+their own: each gives a row, and what they share is repeated.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import WORD_BASE, blocks, mix, range_hashes, small_batches, split_words, stored
+from eventlens.llm.text import WORD_BASE, blocks, ids_repeat, mix, numbered, range_hashes, small_batches, split_words, stored
 
 WINDOW_WORDS = 35
 ROUNDS = 3
@@ -183,7 +184,10 @@ def _kept(texts: DataFrame, size: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Texts that lose words: ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (UTF-8, single spaces)."""
+    """Texts that lose words: ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (UTF-8, single spaces).
+
+    Each row needs a ``doc_id`` of its own here; ``kept_digests`` sees to that itself.
+    """
     docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     suspects = stored(_suspects(docs, size))
     return _kept(suspects.join(repeated_windows(suspects, size), "doc_id"), size)
@@ -195,6 +199,10 @@ def kept_digests(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     Texts that keep all their words are digested where they are read; only the others move.
     """
     docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if ids_repeat(docs):
+        rows = numbered(docs)
+        digests = kept_digests(rows.select(F.col("_row").alias("doc_id"), "text"), size)
+        return rows.select("doc_id", "_row").join(digests.withColumnRenamed("doc_id", "_row"), "_row").drop("_row")
     changed = remove_repeats(docs, size).select(F.col("doc_id").alias("_id"), "n_removed", F.sha2("kept", 256).alias("_sha"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,16 @@ def small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether any ``doc_id`` is null or stands in several rows."""
+    return not docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written down so that no repeated task changes it."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the quarter whose labels no model may learn from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2

@@ -132,6 +132,56 @@ def test_a_question_is_found_beside_its_variants(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()) == [(0, 1), (1, 1), (2, 2)]
 
 
+def test_reworded_items_are_told_from_texts_of_the_same_shape(spark):
+    # Made-up items of words and values that recur; each document holds one between other words.
+    rng, items, rows, want = random.Random(12), [], [], set()
+    for k in range(40):
+        words = prose(700 + k, 14)
+        slots = rng.sample(range(10, 99), 3)
+        order = [0, 1, 2, *rng.choices(range(3), k=3)]
+        places = sorted(rng.sample(range(1, 14), 6))
+
+        def written(values: list[int], words: list[str] = words, places: list[int] = places) -> str:
+            out = list(words)
+            for at, value in zip(places, values, strict=True):
+                out[at] = str(value)
+            return " ".join(out)
+
+        items.append((k, written([slots[i] for i in order])))
+        others = rng.sample(range(100, 999), 6)
+        for consistent in (True, False):
+            if consistent:
+                want.add((len(rows), k))
+            rows.append(" ".join([*prose(k, 30), written([others[i] for i in order] if consistent else others), *prose(k + 50, 30)]))
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == want
+
+
+def test_a_table_of_numbers_is_no_leak(spark):
+    numbers, rng = "Sort 4 8 15 16 23 42 7 99 31 64 12 5", random.Random(3)
+    items = spark.createDataFrame([(1, numbers), (2, "3 1 4 1 5 9 2 6 5 3")], "item_id long, text string")
+    docs = frame(spark, [" ".join(str(rng.randint(0, 999)) for _ in range(2000)), "Sort " + " ".join(map(str, range(500, 530))), f"7 7 {numbers} 8", "pi 3 1 4 1 5 9 2 6 5 3"])
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()) == [(2, 1), (3, 2)]
+
+
+def test_repeated_rows_and_ids_are_documents_of_their_own(spark):
+    shared, other = " ".join(prose(1, 60)), " ".join(prose(2, 80))
+    rows = [(1, shared), (1, shared), (1, other), (2, "end"), (None, other), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in repeated_passages.kept_digests(docs).collect())
+    assert got == [(0, 0, 0), (0, 80, 80), (1, 60, 60), (1, 60, 60), (1, 80, 80), (2, 1, 0)]
+    classes = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0) for r in classes) == [(0, 0), (0, 1), (1, 1), (1, 1), (1, 1), (2, 2)]
+    kept = near_duplicates.keep_one_per_class(docs.filter("doc_id is not null"))
+    assert sorted(tuple(r) for r in kept.collect()) == sorted([(1, shared), (1, other), (2, "end")])
+
+
+def test_signs_within_words_are_counted_by_themselves():
+    at = toxicity.FEATURES.index("mixed")
+    assert toxicity.measure("a5b word", {}, frozenset())[at] == toxicity.measure("a5b word 1", {}, frozenset())[at] > 0
+    assert toxicity.measure("a word, 5 or 1", {}, frozenset())[at] == 0
+
+
 def test_personal_data_is_located_like_plain_patterns_do(spark, odd_documents):
     # Addresses and numbers here are invented; 4111 1111 1111 1111 is the usual test card.
     parts = ["a", "b@", "x.y", ".", "22", "4111 1111 1111 1111", " ", "-", "+1 ", "(555) 1234567", "10.0.0.1", "300.1.1.1", "_", "é😀", "a@b.c", "", "\n"]
