@@ -49,6 +49,20 @@ def test_frequent_paths_equal_trying_every_path(spark, long_visit):
     assert paths.frequent_page_paths(events.limit(0)).count() == 0
 
 
+def test_paths_are_shuffled_before_the_pages_after_them_are_tried(spark):
+    """Each path held meets its visit as one row; what could follow it is many times more."""
+    ts = F.timestamp_seconds(F.col("id"))
+    held = spark.range(9).select(F.col("id").alias("visit"), F.lit(0).cast("long").alias("path"), ts.alias("done_ts"))
+    visit_pages = F.array(*[F.struct(F.lit(p).cast("long").alias("page"), F.array(ts, F.timestamp_seconds(F.col("id") + p)).alias("times")) for p in range(3)])
+    visits = spark.range(9).select(F.col("id").alias("visit"), F.col("id").alias("browser"), F.lit(False).alias("is_busy"), visit_pages.alias("pages"))
+    steps = spark.range(3).select(F.lit(0).cast("long").alias("path"), F.col("id").alias("next_page"), (F.col("id") + 10).alias("longer"))
+    # Hints keep the visits from being sent to every task, as large ones are not.
+    longer = paths._extended(held, visits.hint("shuffle_hash"), F.col("longer"), F.broadcast(steps))
+    assert sorted((x.visit, x.path) for x in longer.collect()) == [(v, p) for v in range(9) for p in (11, 12)]
+    plan = longer._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange hashpartitioning")  # the last step stands first
+
+
 def test_intervals_equal_sorting_every_resample(spark):
     r, n = random.Random(6), 200
     sessions = [(r.choice("AB"), f"u{r.randrange(40)}", r.choice([None, 0.0, 12.5])) for _ in range(300)] + [("no orders", "u1", None)]
