@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from eventlens.functions.channels import DEFAULT_CHANNEL_RULES
 from eventlens.operators import rollups, staging
 from eventlens.sources import shards
-from eventlens.sources.tables import (ensure_checkpoint_dir, overwrite_partitions,
-                                      read_parquet_if_any, read_partitions, upsert_partitions)
+from eventlens.sources.tables import (ensure_checkpoint_dir, overwrite_partitions, path_exists,
+                                      read_parquet_if_any, read_partitions, remove_own_folder,
+                                      upsert_partitions)
 
 SESSION_COLUMNS = ["session_key", "user_pseudo_id", "session_date", "session_start_ts",
                    "session_end_ts", "session_number", "event_count", "has_purchase",
@@ -61,10 +62,34 @@ class KeyedStore:
 
 
 # -- shard-date loads --------------------------------------------------------------------------
-def load_shard(spark: SparkSession, events_path: str, day: dt.date, table_path: str) -> None:
-    """Stage one shard date and replace exactly that date's partition of the staged table."""
-    staged = staging.stg_events(shards.scan_event_shards(spark, events_path, day, day))
-    overwrite_partitions(staged, table_path, ["event_date"])
+def load_shard(spark: SparkSession, arrived_path: str, day: dt.date, table_path: str) -> None:
+    """Replace exactly one date's partition of the staged table by the date's rows that arrived."""
+    overwrite_partitions(read_partitions(spark, arrived_path, "event_date", [day]), table_path, ["event_date"])
+
+
+def load_shards(spark: SparkSession, events_path: str, days: Sequence[dt.date], table_path: str,
+                arrived_path: str) -> None:
+    """Load shard dates one by one into the staged table, each replacing its own partition.
+
+    An export need not be sorted by date, so looking for one date can mean reading all of it. It is
+    read once: the dates due are staged into a new folder, ``arrived_path``, divided by date, and
+    each load opens only its own date there. The folder is removed afterwards.
+    """
+    if path_exists(spark, arrived_path):
+        raise FileExistsError(arrived_path)
+    staged = staging.stg_events(_scan_dates(spark, events_path, days))
+    try:
+        staged.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(arrived_path)
+        for day in days:
+            load_shard(spark, arrived_path, day, table_path)
+    finally:
+        remove_own_folder(spark, arrived_path)
+
+
+def _scan_dates(spark: SparkSession, events_path: str, days: Sequence[dt.date]) -> DataFrame:
+    """The raw events of some shard dates, in one pass."""
+    raw = shards.scan_event_shards(spark, events_path, min(days), max(days))
+    return raw.where(F.col("event_date").isin([shards.shard_suffix(day) for day in days]))
 
 
 def shard_dates(spark: SparkSession, events_path: str, start: dt.date, end: dt.date
@@ -295,9 +320,8 @@ def apply_new_shards(spark: SparkSession, events_path: str, store: KeyedStore, s
     pending = pending_shards(spark, events_path, store.loaded_shards, start, end)
     if pending:
         days = list(pending)
-        raw = shards.scan_event_shards(spark, events_path, min(days), max(days))
         names = [day.strftime("%Y%m%d") for day in days]
-        staged = staging.stg_events(raw.where(F.col("event_date").isin(names))) \
+        staged = staging.stg_events(_scan_dates(spark, events_path, days)) \
             .withColumn("batch", F.date_format("event_date", "yyyyMMdd"))
         merge(spark, store, staged, names, **kwargs)
         log_shards(spark, store.loaded_shards, pending)

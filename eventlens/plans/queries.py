@@ -15,6 +15,7 @@ from eventlens.operators import alerts, audiences, behaviour, intervals, paths,
 from eventlens.operators import extracts
 from eventlens.plans import incremental, intraday, pipeline
 from eventlens.plans.build import Build
+from eventlens.sources.publications import run_name
 from eventlens.sources.tables import read_parquet_if_any, table_path
 from eventlens.streaming import jobs as streaming
 from eventlens.streaming import live
@@ -357,9 +358,9 @@ def incremental_shard_load(spark: SparkSession, source_dir: str) -> DataFrame:
     table, log = f"{root}/stg_events", f"{root}/loaded_shards"
     # Only new or changed shard dates are (re)loaded; each replaces its own date partition.
     pending = incremental.pending_shards(spark, events, log, b.start, b.end)
-    for day in pending:
-        incremental.load_shard(spark, events, day, table)
-    incremental.log_shards(spark, log, pending)
+    if pending:
+        incremental.load_shards(spark, events, list(pending), table, f"{root}/arrived/{run_name()}")
+        incremental.log_shards(spark, log, pending)
     staged = read_parquet_if_any(spark, table)
     if staged is None:
         return spark.createDataFrame([], INCREMENTAL_SCHEMA)

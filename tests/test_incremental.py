@@ -12,6 +12,7 @@ from eventlens.operators import orders as dedup
 from eventlens.operators import sessions as facts
 from eventlens.plans import incremental, pipeline
 from eventlens.plans.build import Build
+from eventlens.sources import shards
 from eventlens.streaming import jobs as streaming
 
 # A week of shards that holds orders.
@@ -99,6 +100,22 @@ def test_manifest_round_trip_and_tampering(spark, data_dir, scratch_dir):
     assert status["channel_performance.csv"] == "ok"
 
 
+def test_dates_load_one_by_one_from_one_pass_over_the_export(spark, data_dir, scratch_dir, monkeypatch):
+    events, table = f"{data_dir}/sf0.001/site_events.parquet", f"{scratch_dir}/stg_events"
+    days = incremental.shard_dates(spark, events, START, END)
+    scans, scan = [], shards.scan_event_shards
+    monkeypatch.setattr(shards, "scan_event_shards", lambda *args: scans.append(args) or scan(*args))
+    # The dates arrive out of order, and some of them again.
+    for delivery, due in enumerate((days[::-1], days[1:3])):
+        incremental.load_shards(spark, events, due, table, f"{scratch_dir}/arrived/{delivery}")
+    assert len(scans) == 2
+    want = staging.stg_events(scan(spark, events, START, END))
+    got = spark.read.parquet(table).select(*want.columns)
+    assert got.schema == want.schema and got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty()
+    assert os.listdir(f"{scratch_dir}/arrived") == []
+
+
 def test_reruns_merge_only_new_or_changed_shards(spark, data_dir, scratch_dir):
     source = f"{data_dir}/sf0.001"
     b = Build(spark, source, START, END)
