@@ -9,6 +9,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators import models
 
@@ -141,3 +142,24 @@ def test_propensity_holdout_separates_buyers(spark):
     assert auc > 0.85
     assert holdout.split_auc_roc.iloc[0] == pytest.approx(auc, abs=1e-6)
     assert holdout.split_sessions.iloc[0] == len(holdout)
+
+
+def test_propensity_reads_events_and_sessions_once(spark):
+    read = {name: spark.sparkContext.accumulator(0) for name in ("events", "sessions")}
+
+    def counted(df, rows):
+        def count(batches):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(count, df.schema)
+
+    ids = spark.range(60).select(
+        F.concat(F.lit("s"), "id").alias("session_key"), F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 30).cast("int")).alias("session_date"),
+        *[F.lit("x").alias(c) for c in models.CONTEXT_CATEGORIES], F.lit(1).cast("bigint").alias("session_number"),
+        F.timestamp_seconds(F.col("id")).alias("session_start_ts"), (F.col("id") % 4 == 0).cast("int").alias("has_purchase"))
+    events = ids.select("session_key", F.col("session_start_ts").alias("event_ts"), F.lit("page_view").alias("event_name"),
+                        F.lit(5).cast("bigint").alias("engagement_time_msec"))
+    out = models.purchase_propensity(counted(events, read["events"]), counted(ids, read["sessions"]), holdout_from=D(2024, 1, 22))
+    assert out.count() == 60
+    assert {name: rows.value for name, rows in read.items()} == {"events": 60, "sessions": 60}
