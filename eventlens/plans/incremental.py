@@ -62,6 +62,10 @@ class KeyedStore:
 
 
 # -- shard-date loads --------------------------------------------------------------------------
+#: Files over which a large date is spread when it arrives.
+DATE_FILES = 16
+
+
 def load_shard(spark: SparkSession, arrived_path: str, day: dt.date, table_path: str) -> None:
     """Replace exactly one date's partition of the staged table by the date's rows that arrived."""
     overwrite_partitions(read_partitions(spark, arrived_path, "event_date", [day]), table_path, ["event_date"])
@@ -73,13 +77,15 @@ def load_shards(spark: SparkSession, events_path: str, days: Sequence[dt.date],
 
     An export need not be sorted by date, so looking for one date can mean reading all of it. It is
     read once: the dates due are staged into a new folder, ``arrived_path``, divided by date, and
-    each load opens only its own date there. The folder is removed afterwards.
+    each load opens only its own date there. A large date lies in several files, which its load reads
+    side by side. The folder is removed afterwards.
     """
     if path_exists(spark, arrived_path):
         raise FileExistsError(arrived_path)
     staged = staging.stg_events(_scan_dates(spark, events_path, days))
     try:
-        staged.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(arrived_path)
+        staged.repartition("event_date", F.pmod(F.xxhash64("event_ts"), F.lit(DATE_FILES))) \
+            .write.partitionBy("event_date").parquet(arrived_path)
         for day in days:
             load_shard(spark, arrived_path, day, table_path)
     finally:
